@@ -18,9 +18,9 @@ Plan shape. The models are written over a *click summary* with columns
 ``campaign_id, user_id, n, p, clicks, spend``. A single-model report feeds
 the touchpoints themselves (one click per row), so it aggregates straight to
 its own small grain with map-side partial aggregation. The comparison feeds
-one shared summary aggregated once to ``(campaign, user, n, p)``; Spark reuses
-that one exchange for all five branches, so the touchpoints are scanned and
-shuffled once. Hot campaigns and users never gather raw rows in one task:
+one shared summary aggregated once to ``(campaign, user, n, p)`` and
+checkpointed, so the touchpoints are scanned and shuffled once for all five
+models. Hot campaigns and users never gather raw rows in one task:
 every shuffle carries partial aggregates, and the per-user time-decay window
 sees at most one row per campaign of the user.
 
@@ -214,23 +214,28 @@ def _per_conversion(count: str) -> bool:
     return count == "conversions"
 
 
-def attribution_comparison(touchpoints: DataFrame) -> DataFrame:
-    """The five models stacked in long form, sorted by campaign (NULL last) and model.
-
-    All five branches read one click summary, so the touchpoints are scanned
-    and shuffled once for the whole comparison.
-    """
-    summary = click_summary(touchpoints)
+def compare_models(summary: DataFrame) -> DataFrame:
+    """The five models over one click summary, stacked in long form, sorted by campaign (NULL last) and model."""
     parts = [last_click(summary), first_click(summary), linear(summary),
              time_decay(summary), position_based(summary)]
-    stacked = parts[0].withColumn("attributed_conversions", F.col("attributed_conversions").cast(dec(2)))
-    for part in parts[1:]:
-        stacked = stacked.unionByName(
-            part.withColumn("attributed_conversions", F.col("attributed_conversions").cast(dec(2)))
-        )
+    widened = [p.withColumn("attributed_conversions", F.col("attributed_conversions").cast(dec(2))) for p in parts]
+    stacked = widened[0]
+    for part in widened[1:]:
+        stacked = stacked.unionByName(part)
     return stacked.orderBy(F.col("campaign_id").asc_nulls_last(), F.col("attribution_model").asc())
 
 
+def attribution_comparison(touchpoints: DataFrame) -> DataFrame:
+    """The five attribution models side by side, one row per campaign and crediting model.
+
+    The click summary is materialised once with ``checkpoint()`` (in the
+    session's shared checkpoint folder) and all five models read it, so the
+    touchpoints are scanned and shuffled once. Left lazy, each model's filter
+    and column needs would be pushed into a separate scan of its own.
+    """
+    return compare_models(click_summary(touchpoints).checkpoint())
+
+
 def attribution_model_spread(comparison: DataFrame) -> DataFrame:
     """Per campaign: how many models credit it and how far their credited conversions spread.
 

@@ -53,8 +53,21 @@ def _staged(src: Sources) -> dict[str, DataFrame]:
     }
 
 
-def _producers(spark: SparkSession, staged: dict[str, DataFrame], table):
-    """How each table is computed from staged data and the (possibly written) upstream tables."""
+def _producers(spark: SparkSession, staged: dict[str, DataFrame], table, summary=None):
+    """How each table is computed from staged data and the (possibly written) upstream tables.
+
+    ``summary`` gives the attribution marts one shared click summary; without
+    it each mart aggregates the touchpoints itself.
+    """
+    if summary is not None:
+        return {**_producers(spark, staged, table), **{
+            "attribution_last_click": lambda: at.last_click(summary()),
+            "attribution_first_click": lambda: at.first_click(summary()),
+            "attribution_linear": lambda: at.linear(summary()),
+            "attribution_time_decay": lambda: at.time_decay(summary()),
+            "attribution_position_based": lambda: at.position_based(summary()),
+            "attribution_comparison": lambda: at.compare_models(summary()),
+        }}
     return {
         "dim_date": lambda: star.dim_date(spark),
         "dim_channel": lambda: star.dim_channel(staged["leads"]),
@@ -116,11 +129,20 @@ def build_warehouse(spark: SparkSession, source_dir: str, store: TableStore, bui
             raise RuntimeError(f"{name} must be built before the tables that read it")
         return spark.read.parquet(rec.path)
 
-    producers = _producers(spark, staged, table)
+    shared: dict[str, DataFrame] = {}
+
+    def summary() -> DataFrame:
+        # Materialised once in the checkpoint folder; the six attribution marts all read it.
+        if "clicks" not in shared:
+            shared["clicks"] = at.click_summary(table("fact_touchpoints")).checkpoint()
+        return shared["clicks"]
+
+    producers = _producers(spark, staged, table, summary)
     wanted = [name for name, _ in TABLES if tables is None or name in tables]
     layers = dict(TABLES)
     for name in wanted:
-        published[name] = store.publish(producers[name](), name, layers[name], version=build_id, reuse=resume)
+        done = store.latest(name, build_id) if resume else None
+        published[name] = done or store.publish(producers[name](), name, layers[name], version=build_id)
 
     report = spark.createDataFrame(
         [(name, layers[name], published[name].row_count) for name in wanted],
