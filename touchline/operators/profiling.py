@@ -20,34 +20,51 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _profile(df: DataFrame, table: str, distinct: callable, distinct_name: str) -> DataFrame:
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n{i}"), distinct(F.col(c)).alias(f"d{i}")]
-    totals = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-            F.col(f"n{i}").alias("null_count"),
-            F.col(f"d{i}").alias(distinct_name),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return totals.select(F.col("_rows"), F.inline(F.array(*rows))).select(
-        F.lit(table).alias("table_name"), "column_name", "data_type", "null_count",
-        pct(F.col("null_count"), F.col("_rows"), 2).alias("null_pct"), distinct_name,
-    )
+def _cells(df: DataFrame) -> DataFrame:
+    """Every cell of ``df`` as ``(column_name, v)``, the value as text.
+
+    Text is an exact stand-in for equality: equal values have equal text and
+    different values different text (a floating -0.0 is first made 0.0, as
+    Spark's own grouping does).
+    """
+    def as_text(c: str) -> Column:
+        col = F.col(c)
+        if df.schema[c].dataType.typeName() in ("double", "float"):
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        return col.cast("string")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(c).alias("v")) for c in df.columns])
+    return df.select(F.inline(cells))
+
+
+def _type_of(df: DataFrame) -> Column:
+    """The SQL type name of the column named in ``column_name``, from the table's schema."""
+    pairs = []
+    for c in df.columns:
+        pairs += [F.lit(c), F.lit(df.schema[c].dataType.simpleString())]
+    return F.create_map(*pairs)[F.col("column_name")]
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): type, NULL count, NULL share and exact distinct non-NULL count.
 
-    One scan per table: Spark expands each row once per column for the exact
-    distinct counts and pre-aggregates the expanded rows before shuffling.
+    Each table is unpivoted to one ``(column, value)`` row per cell and
+    counted per distinct pair, with map-side partial aggregation, then per
+    column: the distinct count is the number of non-NULL pairs. One scan per
+    table, and the shuffle carries distinct pairs rather than rows.
     """
-    return _union([_profile(df, t, F.count_distinct, "distinct_count") for t, df in tables.items()])
+    frames = []
+    for table, df in tables.items():
+        per_value = _cells(df).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+        per_column = per_value.groupBy("column_name").agg(
+            F.sum("n").alias("_rows"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+            F.count("v").alias("distinct_count"),
+        )
+        frames.append(per_column.select(
+            F.lit(table).alias("table_name"), "column_name", _type_of(df).alias("data_type"), "null_count",
+            pct(F.col("null_count"), F.col("_rows"), 2).alias("null_pct"), "distinct_count",
+        ))
+    return _union(frames)
 
 
 def approx_profile_columns(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
@@ -61,9 +78,7 @@ def approx_profile_columns(tables: dict[str, DataFrame], rsd: float = 0.01) -> D
     frames = []
     for table, df in tables.items():
         nulls = _profile_nulls(df, table)
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v"))
-                          for c in df.columns])
-        sketches = df.select(F.inline(cells)).groupBy("column_name").agg(
+        sketches = _cells(df).groupBy("column_name").agg(
             F.approx_count_distinct("v", rsd).cast("double").alias("approx_distinct"))
         frames.append(nulls.join(sketches, "column_name", "left").select(
             "table_name", "column_name", "data_type", "null_count", "null_pct",
