@@ -18,9 +18,9 @@ def _fragment(name: str) -> str:
     return (SQL_DIR / f"_{name}.sql").read_text().strip().rstrip(",")
 
 
-def statement(name: str) -> str:
+def statement(name: str, folder: Path = SQL_DIR) -> str:
     """The full statement for one job, with the fragments it uses as leading CTEs."""
-    body = (SQL_DIR / f"{name}.sql").read_text()
+    body = (folder / f"{name}.sql").read_text()
     first = body.splitlines()[0] if body else ""
     if first.startswith("-- uses:"):
         uses = [u.strip() for u in first[len("-- uses:"):].split(",") if u.strip()]
@@ -32,6 +32,6 @@ def statement(name: str) -> str:
     return body
 
 
-def statements() -> dict[str, str]:
-    """Every job that has a statement, by job name."""
-    return {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}
+def statements(folder: Path = SQL_DIR) -> dict[str, str]:
+    """Every job that has a statement in ``folder``, by job name."""
+    return {p.stem: statement(p.stem, folder) for p in sorted(folder.glob("*.sql")) if not p.stem.startswith("_")}

@@ -149,7 +149,11 @@ def attribution_position_based(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def attribution_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    return at.attribution_comparison(_touchpoints(Sources(spark, source_dir)))
+    """Write the comparison table, sorted by campaign and model, and return it in that order."""
+    store = TableStore(spark, shared_root(spark))
+    rec = store.publish(at.attribution_comparison(_touchpoints(Sources(spark, source_dir))),
+                        "attribution_comparison", "mart")
+    return spark.read.parquet(rec.path).orderBy(F.col("campaign_id").asc_nulls_last(), "attribution_model")
 
 
 def attribution_model_spread(spark: SparkSession, source_dir: str) -> DataFrame:
