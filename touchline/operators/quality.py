@@ -100,15 +100,24 @@ def _has(df: DataFrame | None, name: str) -> bool:
     return df is not None and name.lower() in {c.lower() for c in df.columns}
 
 
-def column_check(spark: SparkSession, clickstream: DataFrame) -> DataFrame:
-    """Each expected raw clickstream column marked OK or MISSING, then unexpected columns as EXTRA."""
-    present = {c.lower() for c in clickstream.columns}
-    expected = [raw for raw, _ in schemas.CLICKSTREAM_COLUMNS]
-    rows = [(raw, staged, "OK" if raw in present else "MISSING") for raw, staged in schemas.CLICKSTREAM_COLUMNS]
-    rows += [(c.lower(), None, "EXTRA") for c in clickstream.columns if c.lower() not in expected]
+def check_columns(spark: SparkSession, df: DataFrame, expected: list[tuple[str, str | None]]) -> DataFrame:
+    """Each expected column marked OK or MISSING (names compared ignoring case), then extras as EXTRA.
+
+    ``expected`` pairs each raw column name with the name it gets once
+    cleaned (or None). Only the schema is read.
+    """
+    present = {c.lower() for c in df.columns}
+    names = {raw.lower() for raw, _ in expected}
+    rows = [(raw, staged, "OK" if raw.lower() in present else "MISSING") for raw, staged in expected]
+    rows += [(c.lower(), None, "EXTRA") for c in df.columns if c.lower() not in names]
     return spark.createDataFrame(rows, "raw_column string, staged_column string, status string")
 
 
+def column_check(spark: SparkSession, clickstream: DataFrame) -> DataFrame:
+    """The clickstream's columns against the 22 raw columns staging expects."""
+    return check_columns(spark, clickstream, schemas.CLICKSTREAM_COLUMNS)
+
+
 def readiness_report(spark: SparkSession, sources: dict[str, DataFrame | None]) -> DataFrame:
     """Pre-build checks on source presence and the columns the build needs, with one verdict.
 

@@ -82,3 +82,23 @@ def read_clickstream(spark: SparkSession, folder: str) -> DataFrame:
 def read_export(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """One table from its delimited export, with inferred types."""
     return infer_types(read_delimited(spark, path, sep))
+
+
+def export_reader(spark: SparkSession, export_dir: str, clickstream: str = "ad_events"):
+    """A reader of one source by name from an export folder, for ``loader.load_raw``.
+
+    The clickstream is read from ``<export_dir>/<clickstream>/`` by file
+    priority; any other table from ``<export_dir>/<name>.csv`` (or a folder
+    of that name holding CSV files). A source with no export gives None.
+    """
+    def read(name: str) -> DataFrame | None:
+        try:
+            if name == clickstream:
+                return read_clickstream(spark, f"{export_dir}/{name}")
+            for path in (f"{export_dir}/{name}.csv", f"{export_dir}/{name}/*.csv"):
+                if list_files(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]):
+                    return read_export(spark, path)
+            return None
+        except FileNotFoundError:
+            return None
+    return read
