@@ -87,17 +87,28 @@ def _producers(spark: SparkSession, staged: dict[str, DataFrame], table, summary
     }
 
 
-def build_tables(spark: SparkSession, src: Sources) -> dict[str, DataFrame]:
-    """Every build table as a lazy DataFrame, nothing written (for checks and previews)."""
+def build_tables(spark: SparkSession, src: Sources, materialize: bool = True) -> dict[str, DataFrame]:
+    """Every build table as a DataFrame without writing any table (for checks and previews).
+
+    With ``materialize`` the touchpoints and the click summary, read by
+    eight of the tables, are checkpointed once instead of being recomputed
+    from the raw clickstream by each of them.
+    """
     cache: dict[str, DataFrame] = {}
     staged = _staged(src)
 
     def table(name: str) -> DataFrame:
         if name not in cache:
-            cache[name] = producers[name]()
+            df = producers[name]()
+            cache[name] = df.checkpoint() if materialize and name == "fact_touchpoints" else df
         return cache[name]
 
-    producers = _producers(spark, staged, table)
+    def summary() -> DataFrame:
+        if "_summary" not in cache:
+            cache["_summary"] = at.click_summary(table("fact_touchpoints")).checkpoint()
+        return cache["_summary"]
+
+    producers = _producers(spark, staged, table, summary if materialize else None)
     return {name: table(name) for name, _ in TABLES}
 
 
