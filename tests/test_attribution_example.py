@@ -19,6 +19,7 @@ def _click(uid, ts, campaign, conv, conv_id, conv_ts, pos, nb, cost, click=1):
 
 @pytest.fixture(scope="module")
 def touchpoints(spark):
+    # Made-up clicks for the test: three users, four journeys, an impression and a row without a user.
     raw = events(spark, [
         _click(1, 100, 10, 1, 501, 500, 1, 3, 1.00),   # three-touch journey
         _click(1, 200, 20, 1, 501, 500, 2, 3, 2.00),

@@ -11,6 +11,7 @@ from touchline.operators import roi, staging, star
 
 @pytest.fixture(scope="module")
 def built(spark):
+    # Made-up leads, deals and orders for the test; buyer "s1" deliberately reuses a seller id.
     leads = spark.createDataFrame([
         ("m1", "2018-01-01", "p", " Paid_Search "), ("m2", "2018-01-05", "p", "paid_search"),
         ("m3", "2018-01-10", "p", "paid_search"), ("m4", "2018-02-01", "p", "social"),

@@ -24,6 +24,7 @@ def test_load_raw_skips_missing_and_round_trips(spark, scratch, data_dir):
 def test_load_raw_from_exports(spark, scratch):
     exports = f"{scratch}/exports"
     os.makedirs(f"{exports}/ad_events")
+    # Made-up export files for the test.
     with open(f"{exports}/ad_events/events.tsv", "w") as fh:
         fh.write("UID\tTimestamp\n1\t10\n2\t\n")
     with open(f"{exports}/mql_leads.csv", "w") as fh:
