@@ -17,7 +17,7 @@ from touchline.operators import journeys, profiling, quality, roi, staging, star
 from touchline.operators.acquisition import customer_acquisition_cost as _cac
 from touchline.plans import build as _build
 from touchline.sources import loader
-from touchline.sources.store import TableStore, shared_root
+from touchline.sources.store import TableStore, read_table, shared_root
 from touchline.sources.tables import Sources
 
 
@@ -98,8 +98,9 @@ def dim_channel_social_alias(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_touchpoints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the touchpoints table once and return it as later readers see it."""
     store = TableStore(spark, shared_root(spark))
-    rec = store.publish(_touchpoints(Sources(spark, source_dir)), "fact_touchpoints", "fact")
-    return spark.read.parquet(rec.path)
+    rec = store.publish(_touchpoints(Sources(spark, source_dir)), "fact_touchpoints", "fact",
+                        partition_by=_build.PARTITIONS["fact_touchpoints"])
+    return read_table(spark, rec.path, star.TOUCHPOINT_COLUMNS)
 
 
 def fact_conversions(spark: SparkSession, source_dir: str) -> DataFrame:

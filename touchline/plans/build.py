@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline import schemas
 from touchline.operators import attribution as at
 from touchline.operators import quality, roi, staging, star
-from touchline.sources.store import Published, TableStore, new_version
+from touchline.sources.store import Published, TableStore, new_version, read_table
 from touchline.sources.tables import Sources
 
 DIMENSION, FACT, MART = "dimension", "fact", "mart"
@@ -41,6 +41,11 @@ TABLES: list[tuple[str, str]] = [
     ("channel_value", MART),
 ]
 
+# Tables written in folders by a column, so readers filtering on it prune the rest: every
+# attribution mart reads only converting touchpoints.
+PARTITIONS = {"fact_touchpoints": ["is_conversion_journey"]}
+COLUMN_ORDER = {"fact_touchpoints": star.TOUCHPOINT_COLUMNS}
+
 
 def _staged(src: Sources) -> dict[str, DataFrame]:
     return {
@@ -138,7 +143,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, store: TableStore, bui
         rec = published.get(name) or store.latest(name, build_id)
         if rec is None:
             raise RuntimeError(f"{name} must be built before the tables that read it")
-        return spark.read.parquet(rec.path)
+        return read_table(spark, rec.path, COLUMN_ORDER.get(name))
 
     shared: dict[str, DataFrame] = {}
 
@@ -153,7 +158,8 @@ def build_warehouse(spark: SparkSession, source_dir: str, store: TableStore, bui
     layers = dict(TABLES)
     for name in wanted:
         done = store.latest(name, build_id) if resume else None
-        published[name] = done or store.publish(producers[name](), name, layers[name], version=build_id)
+        published[name] = done or store.publish(producers[name](), name, layers[name], version=build_id,
+                                                partition_by=PARTITIONS.get(name))
 
     report = spark.createDataFrame(
         [(name, layers[name], published[name].row_count) for name in wanted],
@@ -161,6 +167,6 @@ def build_warehouse(spark: SparkSession, source_dir: str, store: TableStore, bui
     )
     checks = None
     if check_quality and tables is None:
-        checks = quality.quality_report({name: spark.read.parquet(rec.path) for name, rec in published.items()})
+        checks = quality.quality_report({name: table(name) for name in published})
         store.publish(checks, "quality_report", "quality", version=build_id, reuse=resume)
     return BuildResult(build_id, published, report, checks)

@@ -52,6 +52,12 @@ class Published:
     row_count: int
 
 
+def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """A published table's files; ``columns`` restores the column order of a partitioned table."""
+    df = spark.read.parquet(path)
+    return df.select(*columns) if columns else df
+
+
 class TableStore:
     """Publish and read versioned tables under ``root``."""
 
@@ -83,12 +89,16 @@ class TableStore:
         return records[0] if records else None
 
     def publish(self, df: DataFrame, table_name: str, layer: str, version: str | None = None,
-                reuse: bool = False) -> Published:
+                reuse: bool = False, partition_by: list[str] | None = None) -> Published:
         """Write ``df`` as a new version of ``table_name`` and commit it.
 
         With ``reuse`` and a version already committed under the same
         ``version`` name, nothing is written and that commit is returned: a
-        restarted run resumes without writing a table twice.
+        restarted run resumes without writing a table twice. ``partition_by``
+        lays the files out in folders by those columns so that readers
+        filtering on them skip the other folders; partition columns come back
+        last, so read such a table with ``read_table(spark, path, columns)``
+        to restore the original column order.
         """
         version = version or new_version()
         if reuse:
@@ -97,7 +107,10 @@ class TableStore:
                 return done
         path = f"{self.root}/{layer}/{table_name}/{version}-{uuid.uuid4().hex[:8]}"
         seen = Observation(f"rows_{table_name}_{uuid.uuid4().hex[:6]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         rows = int(seen.get["rows"])
         record = Published(table_name, layer, version, path, rows)
         self.spark.createDataFrame(
@@ -110,7 +123,7 @@ class TableStore:
         record = self.latest(table_name, version)
         if record is None:
             raise KeyError(f"no committed version of {table_name}")
-        return self.spark.read.parquet(record.path)
+        return read_table(self.spark, record.path)
 
     def read_parts(self, table_name: str, prefix: str = "") -> DataFrame | None:
         """All committed parts of an append-only table: the newest commit of every version.
