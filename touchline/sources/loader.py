@@ -24,12 +24,15 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 
 
 def load_raw(spark: SparkSession, source_dir: str, names: list[str], store: TableStore,
-             reader=None) -> DataFrame:
+             reader=None, partitions: int | None = None) -> DataFrame:
     """Write each source whole as a raw table that replaces its previous load.
 
     Values are kept exactly; only the column names are normalised. A source
     that cannot be found is skipped with a warning. Returns one row per
     source: ``(table_name, status, row_count)``, counted while writing.
+    ``partitions`` spreads each source over that many tasks before writing:
+    a gzipped export is read by a single task, and without it the raw table
+    would be written, and later read, as that many large files.
     """
     reader = reader or (lambda name: try_read_source(spark, source_dir, name))
     rows = []
@@ -39,6 +42,7 @@ def load_raw(spark: SparkSession, source_dir: str, names: list[str], store: Tabl
             log.warning("skipping missing source %s", name)
             rows.append((name, "missing", None))
             continue
-        rec = store.publish(normalize_headers(df), name, "raw")
+        df = normalize_headers(df)
+        rec = store.publish(df.repartition(partitions) if partitions else df, name, "raw")
         rows.append((name, "loaded", rec.row_count))
     return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
