@@ -291,8 +291,7 @@ def flag_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def origin_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from touchline.functions.text import strip_lower
-    return profiling.value_counts(Sources(spark, source_dir)[schemas.LEADS], strip_lower("origin"))
+    return profiling.value_counts(Sources(spark, source_dir)[schemas.LEADS], "origin", normalize_text=True)
 
 
 def order_status_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numeric import pct, ratio
+from touchline.functions.text import strip_lower
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -97,13 +98,18 @@ def _profile_nulls(df: DataFrame, table: str) -> DataFrame:
         pct(F.col("null_count"), F.col("_rows"), 2).alias("null_pct"))
 
 
-def value_counts(df: DataFrame, value: Column, places: int = 1, top: int | None = None,
-                 value_name: str = "value") -> DataFrame:
+def value_counts(df: DataFrame, value: Column | str, places: int = 1, top: int | None = None,
+                 value_name: str = "value", normalize_text: bool = False) -> DataFrame:
     """Non-NULL frequencies of ``value``, descending, with a share of non-NULL rows.
 
     Ties order by value ascending; ``top`` keeps the most frequent values.
+    ``normalize_text`` lower-cases text and strips surrounding white space
+    first, so variants of one label count together.
     """
-    counts = df.select(value.alias(value_name)).where(F.col(value_name).isNotNull()) \
+    v = F.col(value) if isinstance(value, str) else value
+    if normalize_text:
+        v = strip_lower(v)
+    counts = df.select(v.alias(value_name)).where(F.col(value_name).isNotNull()) \
         .groupBy(value_name).agg(F.count(F.lit(1)).alias("row_count"))
     total = counts.agg(F.sum("row_count")).scalar()
     out = counts.select(value_name, "row_count", pct(F.col("row_count"), total, places).alias("pct")) \
@@ -188,8 +194,8 @@ def timestamp_range(clickstream: DataFrame, col: str = "timestamp") -> DataFrame
 
 
 def numeric_range(df: DataFrame, col: str) -> DataFrame:
-    """Smallest and largest value of a numeric column as stored, and its NULL count."""
-    v = F.col(col).cast("double")
+    """Smallest and largest value of a column read as numbers, and its count of NULL or non-numeric values."""
+    v = F.col(col).try_cast("double")
     return df.agg(F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.count_if(v.isNull()).alias("null_count"))
 
 
