@@ -46,8 +46,7 @@ FIRST_CLICK = "first_click"
 LINEAR = "linear"
 TIME_DECAY = "time_decay"
 POSITION_BASED = "position_based"
-MODELS = [LAST_CLICK, FIRST_CLICK, LINEAR, TIME_DECAY, POSITION_BASED]
-
+# Columns of every model's report.
 OUTPUT_COLUMNS = ["campaign_id", "attribution_model", "attributed_conversions", "total_spend", "cpa"]
 
 
@@ -73,13 +72,8 @@ def click_summary(touchpoints: DataFrame) -> DataFrame:
 
 
 def _report(df: DataFrame, model: str, conversions: Column, spend: Column, cpa: Column) -> DataFrame:
-    return df.select(
-        "campaign_id",
-        F.lit(model).alias("attribution_model"),
-        conversions.alias("attributed_conversions"),
-        spend.cast(dec(12)).alias("total_spend"),
-        cpa.alias("cpa"),
-    )
+    values = [F.col("campaign_id"), F.lit(model), conversions, spend.cast(dec(12)), cpa]
+    return df.select(*[v.alias(name) for v, name in zip(values, OUTPUT_COLUMNS)])
 
 
 def _click_model(summary: DataFrame, keep: Column, model: str, per_conversion: bool) -> DataFrame:
