@@ -188,23 +188,25 @@ def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame) -> Dat
 
 
 def fact_leads(leads: DataFrame, deals: DataFrame, channels: DataFrame) -> DataFrame:
-    """Each lead joined to its closed deals (one row per deal) and its channel.
+    """Each lead joined to its closed deals (one row per deal row) and its channel.
 
     ``is_closed`` is whether a deal matched; ``days_to_close`` is won date
     minus first contact, possibly negative, NULL if either date is NULL.
+
+    Repeated deal rows are collapsed to one row with a copy count before the
+    join and expanded again after it, so a lead with very many copies of a
+    deal sends one row, not all of them, through the join's shuffle.
     """
-    won = deals.withColumn("_deal", F.lit(True))
+    won = deals.groupBy(*deals.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_deal", F.lit(True))
     chan = channels.select(F.col("channel_key").alias("acquisition_channel"), "channel_id")
-    return (
-        leads.join(won, "mql_id", "left")
-        .join(chan, "acquisition_channel", "left")
-        .select(
-            "mql_id",
-            F.col("first_contact_date").alias("date_id"),
-            "first_contact_date", "acquisition_channel", "channel_id", "seller_id", "won_date",
-            "business_segment", "lead_type", "lead_behaviour_profile", "business_type",
-            "declared_catalog_size", "declared_monthly_revenue_brl",
-            F.coalesce("_deal", F.lit(False)).alias("is_closed"),
-            F.datediff("won_date", "first_contact_date").alias("days_to_close"),
-        )
+    joined = leads.join(won, "mql_id", "left").join(chan, "acquisition_channel", "left")
+    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
+    return repeated.select(
+        "mql_id",
+        F.col("first_contact_date").alias("date_id"),
+        "first_contact_date", "acquisition_channel", "channel_id", "seller_id", "won_date",
+        "business_segment", "lead_type", "lead_behaviour_profile", "business_type",
+        "declared_catalog_size", "declared_monthly_revenue_brl",
+        F.coalesce("_deal", F.lit(False)).alias("is_closed"),
+        F.datediff("won_date", "first_contact_date").alias("days_to_close"),
     )
