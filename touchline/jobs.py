@@ -52,30 +52,37 @@ def _present(spark: SparkSession, source_dir: str, names: list[str]) -> dict[str
 # --- staging -----------------------------------------------------------------------------------
 
 def stage_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned clickstream: rows without user or time dropped, columns renamed and typed, -1 sentinels as NULL."""
     return staging.stage_events(Sources(spark, source_dir).clickstream)
 
 
 def stage_events_zero_based(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned clickstream for sources whose click positions start at 0, shifted to 1-based."""
     return staging.stage_events(Sources(spark, source_dir).clickstream, position_base=0)
 
 
 def stage_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned qualified leads with the origin normalised into an acquisition channel."""
     return staging.stage_leads(Sources(spark, source_dir)[schemas.LEADS])
 
 
 def stage_deals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned closed deals: won date, normalised categories, catalog size and revenue as money."""
     return staging.stage_deals(Sources(spark, source_dir)[schemas.DEALS])
 
 
 def stage_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned orders: normalised status, parsed timestamps, purchase and estimated delivery dates."""
     return staging.stage_orders(Sources(spark, source_dir)[schemas.ORDERS])
 
 
 def stage_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned payments: normalised type and the value as money (NULL as zero)."""
     return staging.stage_payments(Sources(spark, source_dir)[schemas.PAYMENTS])
 
 
 def stage_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned order items: price and freight as money (NULL as zero) and their sum."""
     return staging.stage_items(Sources(spark, source_dir)[schemas.ITEMS])
 
 
@@ -87,10 +94,12 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The acquisition channel dimension: one row per channel with a hashed id, label and type."""
     return _channels(Sources(spark, source_dir))
 
 
 def dim_channel_social_alias(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The channel dimension with the 'social' origin labelled and typed as social media."""
     leads = staging.stage_leads(Sources(spark, source_dir)[schemas.LEADS])
     return star.dim_channel(leads, star.CHANNEL_TAXONOMY_SOCIAL_ALIAS)
 
@@ -104,48 +113,59 @@ def fact_touchpoints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_conversions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per conversion journey: declared touches, click time range, span, cost, cost per order."""
     return star.fact_conversions(_touchpoints(Sources(spark, source_dir)))
 
 
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order with summed payments, item count, item value and freight, and a delivered flag."""
     return _fact_orders(Sources(spark, source_dir))
 
 
 def fact_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each lead with its closed deals and channel, a closed flag and the days from first contact to win."""
     return _fact_leads(Sources(spark, source_dir))
 
 
 # --- attribution -------------------------------------------------------------------------------
 
 def attribution_last_click(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users credited to the campaign of their converting journey's last click."""
     return at.attribution_last_click(_touchpoints(Sources(spark, source_dir)))
 
 
 def attribution_first_click(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users credited to the campaign of their converting journey's first click."""
     return at.attribution_first_click(_touchpoints(Sources(spark, source_dir)))
 
 
 def attribution_last_click_by_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last-click attribution counting each user's conversions separately."""
     return at.attribution_last_click(_touchpoints(Sources(spark, source_dir)), count="conversions")
 
 
 def attribution_first_click_by_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-click attribution counting each user's conversions separately."""
     return at.attribution_first_click(_touchpoints(Sources(spark, source_dir)), count="conversions")
 
 
 def attribution_linear(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each conversion split equally over its journey's clicks, summed per campaign."""
     return at.attribution_linear(_touchpoints(Sources(spark, source_dir)))
 
 
 def attribution_time_decay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clicks weighted by closeness to the journey end (half-life 7 positions), normalised per user."""
     return at.attribution_time_decay(_touchpoints(Sources(spark, source_dir)))
 
 
 def attribution_time_decay_by_journey(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Time-decay attribution normalised per journey, so every journey hands out one conversion."""
     return at.attribution_time_decay(_touchpoints(Sources(spark, source_dir)), normalize_by="journey")
 
 
 def attribution_position_based(spark: SparkSession, source_dir: str) -> DataFrame:
+    """40% to the first and last click, 20% shared by the middle clicks, summed per campaign."""
     return at.attribution_position_based(_touchpoints(Sources(spark, source_dir)))
 
 
@@ -158,56 +178,68 @@ def attribution_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attribution_model_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign: how many models credit it and how far their credited conversions spread."""
     return at.attribution_model_spread(at.attribution_comparison(_touchpoints(Sources(spark, source_dir))))
 
 
 # --- campaign and channel reports --------------------------------------------------------------
 
 def campaign_cpa(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per campaign over all clicks: reach, converters, spend, two costs per acquisition, conversion rate."""
     return roi.campaign_cpa(_touchpoints(Sources(spark, source_dir)))
 
 
 def daily_campaign_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clicks, users, converting clicks and spend per campaign and relative day."""
     return roi.daily_campaign_spend(_touchpoints(Sources(spark, source_dir)))
 
 
 def top_conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion journeys counted by their ordered sequence of clicked campaigns, with spend."""
     return journeys.top_conversion_paths(_touchpoints(Sources(spark, source_dir)))
 
 
 def journey_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion journeys whose clicks disagree with their declared length or positions."""
     return journeys.journey_consistency(_touchpoints(Sources(spark, source_dir)))
 
 
 def channel_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead funnel per channel: leads, closed and open, rate, days to close, declared revenue."""
     src = Sources(spark, source_dir)
     return roi.channel_funnel(_fact_leads(src), _channels(src))
 
 
 def channel_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel, closed leads' declared revenue and annual potential, and orders their sellers placed."""
     src = Sources(spark, source_dir)
     return roi.channel_value(_fact_leads(src), _fact_orders(src), _channels(src))
 
 
 def channel_value_all_leads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Channel value counting every lead, so the rate is meaningful and deal-less channels appear."""
     src = Sources(spark, source_dir)
     return roi.channel_value(_fact_leads(src), _fact_orders(src), _channels(src), count_leads="all")
 
 
 def channel_value_seller_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and item revenue sold by the sellers each channel won."""
     src = Sources(spark, source_dir)
     return roi.channel_seller_gmv(_fact_leads(src), _fact_orders(src), staging.stage_items(src[schemas.ITEMS]))
 
 
 def lead_cohort_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly first-contact cohorts per channel: distinct leads, closed leads, rate, days to close."""
     return roi.lead_cohort_funnel(_fact_leads(Sources(spark, source_dir)))
 
 
 def monthly_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, delivered orders, payments, item value and freight per purchase month."""
     return roi.monthly_order_revenue(_fact_orders(Sources(spark, source_dir)))
 
 
 def customer_acquisition_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marketing spend per customer won, per channel, where the spend is known."""
     src = Sources(spark, source_dir)
     return _cac(_touchpoints(src), _fact_leads(src), _channels(src))
 
@@ -219,22 +251,27 @@ def _built_tables(spark: SparkSession, src: Sources) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The build's 33 key assertions (unique and not-NULL) evaluated on freshly built tables."""
     return quality.quality_report(_built_tables(spark, Sources(spark, source_dir)))
 
 
 def duplicate_key_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every value repeated in a column the build declares unique, with its count."""
     return quality.duplicate_key_values(_built_tables(spark, Sources(spark, source_dir)))
 
 
 def readiness_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pre-build check that the sources and the columns the build needs are present."""
     return quality.readiness_report(spark, _present(spark, source_dir, schemas.BUILD_SOURCES))
 
 
 def column_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clickstream's columns against the 22 expected raw columns: OK, MISSING or EXTRA."""
     return quality.column_check(spark, Sources(spark, source_dir).clickstream)
 
 
 def source_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source's presence, row count and column count."""
     names = [schemas.CLICKSTREAM, schemas.LEADS, schemas.DEALS, schemas.ORDERS, schemas.ITEMS,
              schemas.PAYMENTS, schemas.BUYERS, schemas.SELLERS]
     return quality.source_inventory(spark, _present(spark, source_dir, names))
@@ -251,6 +288,7 @@ def staging_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose parent key is absent, per foreign-key relation of the sources."""
     src = Sources(spark, source_dir)
     return quality.orphan_rows({name: src[name] for name in
                                 (schemas.LEADS, schemas.DEALS, schemas.ORDERS, schemas.PAYMENTS,
@@ -258,11 +296,13 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lead_deal_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of qualified leads that appear among closed deals."""
     src = Sources(spark, source_dir)
     return quality.key_overlap(src[schemas.LEADS], src[schemas.DEALS], "mql_id", "mql_id", "rows", 1)
 
 
 def deal_seller_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of closed-deal sellers that have a seller record."""
     src = Sources(spark, source_dir)
     return quality.key_overlap(src[schemas.DEALS], src[schemas.SELLERS], "seller_id", "seller_id", "distinct", 0)
 
@@ -275,58 +315,72 @@ def _all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of every source: type, NULL count and share, exact distinct count."""
     return profiling.profile_columns(_all_raw(spark, source_dir))
 
 
 def approx_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per column of every source: type, NULL count and share, approximate distinct count."""
     return profiling.approx_profile_columns(_all_raw(spark, source_dir))
 
 
 def flag_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequencies of the raw click and conversion flag values."""
     return profiling.flag_value_counts(Sources(spark, source_dir).clickstream)
 
 
 def flag_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Click rate and conversion rate of the raw clickstream."""
     return profiling.flag_rates(Sources(spark, source_dir).clickstream)
 
 
 def origin_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequencies of the normalised lead origins."""
     return profiling.value_counts(Sources(spark, source_dir)[schemas.LEADS], "origin", normalize_text=True)
 
 
 def order_status_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequencies of the raw order statuses exactly as stored."""
     return profiling.value_counts(Sources(spark, source_dir)[schemas.ORDERS], F.col("order_status"))
 
 
 def journey_length_top10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most frequent raw journey lengths among clicks."""
     return profiling.journey_length_top10(Sources(spark, source_dir).clickstream)
 
 
 def journey_length_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, interpolated quartiles and max of raw journey lengths."""
     return profiling.journey_length_stats(Sources(spark, source_dir).clickstream)
 
 
 def approx_journey_length_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of raw journey lengths, with exact count, min and max."""
     return profiling.approx_journey_length_quartiles(Sources(spark, source_dir).clickstream)
 
 
 def approx_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact clicks and approximate users and converting users per campaign."""
     return profiling.approx_campaign_reach(_touchpoints(Sources(spark, source_dir)))
 
 
 def timestamp_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Range of the clickstream's relative time in seconds and hours, and missing times."""
     return profiling.timestamp_range(Sources(spark, source_dir).clickstream)
 
 
 def declared_revenue_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Range of closed deals' declared monthly revenue and its missing values."""
     return profiling.numeric_range(Sources(spark, source_dir)[schemas.DEALS], "declared_monthly_revenue")
 
 
 def order_date_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Earliest and latest day, and missing or unparsable values, of each order date column."""
     return profiling.date_ranges(Sources(spark, source_dir)[schemas.ORDERS])
 
 
 def preview_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first three raw click rows in a fixed order."""
     return profiling.preview_clicks(Sources(spark, source_dir).clickstream)
 
 
