@@ -94,3 +94,9 @@ def test_seller_gmv_matches_items_of_won_sellers(built):
     rows = {r.acquisition_channel: (r.won_sellers, r.orders_generated, r.gmv_brl)
             for r in roi.channel_seller_gmv(built["leads"], built["orders"], built["items"]).collect()}
     assert rows == {"paid_search": (2, 2, D("115.00")), "social": (1, 1, D("35.00"))}
+
+
+def test_channel_value_with_items_counts_seller_sales(built):
+    rows = {r.acquisition_channel: (r.orders_generated, r.gmv_brl) for r in
+            roi.channel_value(built["leads"], built["orders"], built["channels"], items=built["items"]).collect()}
+    assert rows == {"paid_search": (2, D("115.00")), "social": (1, D("35.00"))}

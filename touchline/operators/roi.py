@@ -168,12 +168,16 @@ def _buyer_seller_matches(leads: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def channel_value(leads: DataFrame, orders: DataFrame, channels: DataFrame, count_leads: str = "closed") -> DataFrame:
+def channel_value(leads: DataFrame, orders: DataFrame, channels: DataFrame, count_leads: str = "closed",
+                  items: DataFrame | None = None) -> DataFrame:
     """Per channel: declared revenue of won sellers, annual potential, and orders they placed as buyers.
 
     ``count_leads="closed"`` counts only closed leads, so ``total_leads``
     equals ``closed_deals`` and channels without a deal are absent;
     ``"all"`` counts every lead so the conversion rate is meaningful.
+    By default an order matches when its buyer id equals a won seller's id.
+    Given ``items``, orders and GMV instead come from the items the won
+    sellers sold in delivered orders (see ``channel_seller_gmv``).
     """
     if count_leads not in ("closed", "all"):
         raise ValueError("count_leads must be 'closed' or 'all'")
@@ -186,7 +190,7 @@ def channel_value(leads: DataFrame, orders: DataFrame, channels: DataFrame, coun
         F.sum(rev).alias("rev_sum"),
         F.count(rev).alias("rev_n"),
     )
-    matches = _buyer_seller_matches(base, orders)
+    matches = _buyer_seller_matches(base, orders) if items is None else _seller_item_matches(base, orders, items)
     zero2 = F.lit(0).cast(dec(2))
     report = per_channel.join(matches, "acquisition_channel", "left").select(
         "acquisition_channel", "total_leads", "closed_deals",
@@ -205,30 +209,35 @@ def channel_value(leads: DataFrame, orders: DataFrame, channels: DataFrame, coun
     ).orderBy(F.col("annual_revenue_potential_brl").desc(), _nulls_last("acquisition_channel"))
 
 
-def channel_seller_gmv(leads: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Marketplace sales of sellers won through each channel: delivered orders and item revenue.
+def _seller_item_matches(leads: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per channel: delivered orders holding items sold by the channel's won sellers, and those items' value.
 
-    Items are matched on the seller who sold them, so an order with items
-    from several sellers contributes only the matching sellers' items.
-    Items are first reduced to one row per ``(seller, order)`` of a delivered
-    order, which bounds the join with the won sellers by distinct pairs.
+    Items are first reduced to one row per ``(seller, order)`` of a
+    delivered order, which bounds the join with the won sellers by distinct
+    pairs; an order with items from several sellers contributes only the
+    matching sellers' items.
     """
-    won = (
-        leads.where(F.col("is_closed") & F.col("acquisition_channel").isNotNull())
-        .select("acquisition_channel", "seller_id")
+    pairs = (
+        leads.where(F.col("is_closed") & F.col("acquisition_channel").isNotNull() & F.col("seller_id").isNotNull())
+        .select("acquisition_channel", "seller_id").distinct()
     )
-    won_sellers = won.groupBy("acquisition_channel").agg(F.count_distinct("seller_id").alias("won_sellers"))
     delivered = orders.where(F.col("is_delivered")).select("order_id").distinct()
     sold = (
         items.join(delivered, "order_id", "left_semi")
         .groupBy("seller_id", "order_id")
         .agg(F.sum("item_total_brl").alias("gmv"))
     )
-    pairs = won.where(F.col("seller_id").isNotNull()).distinct()
-    per_channel = pairs.join(sold, "seller_id").groupBy("acquisition_channel").agg(
+    return pairs.join(sold, "seller_id").groupBy("acquisition_channel").agg(
         F.count_distinct("order_id").alias("orders_generated"),
         F.sum("gmv").alias("gmv"),
     )
+
+
+def channel_seller_gmv(leads: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Marketplace sales of sellers won through each channel: delivered orders and item revenue."""
+    won = leads.where(F.col("is_closed") & F.col("acquisition_channel").isNotNull())
+    won_sellers = won.groupBy("acquisition_channel").agg(F.count_distinct("seller_id").alias("won_sellers"))
+    per_channel = _seller_item_matches(leads, orders, items)
     return won_sellers.join(per_channel, "acquisition_channel", "left").select(
         "acquisition_channel", "won_sellers",
         F.coalesce("orders_generated", F.lit(0).cast("bigint")).alias("orders_generated"),
