@@ -36,3 +36,16 @@ def test_load_raw_from_exports(spark, scratch):
     assert report == {"ad_events": ("loaded", 2), "mql_leads": ("loaded", 2), "sellers": ("missing", None)}
     assert store.read("mql_leads").columns == ["mql_id", "origin"]
     assert store.read("mql_leads").where("origin IS NULL").count() == 1
+
+
+def test_inventory_and_readiness_report_missing_sources(spark, scratch, data_dir):
+    from touchline import jobs
+    partial = f"{scratch}/partial"
+    for name in ("ad_events", "mql_leads", "closed_deals"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{partial}/{name}.parquet")
+    inventory = {r.table_name: r for r in jobs.source_inventory(spark, partial).collect()}
+    assert inventory["ad_events"].status == "OK" and inventory["ad_events"].column_count == 22
+    assert inventory["shop_orders"].status == "MISSING" and inventory["shop_orders"].row_count is None
+    checks = {r.check_name: r.passed for r in jobs.readiness_report(spark, partial).collect()}
+    assert checks["clickstream_columns"] and checks["mql_id_columns"] and checks["origin_column"]
+    assert not checks["table_shop_orders"] and not checks["all_checks"]
