@@ -156,28 +156,34 @@ def time_decay(summary: DataFrame, half_life: float = 7.0, normalize_by: str = "
     ``(user, conversion)``, NULL conversions of a user forming one journey,
     so each journey hands out exactly one conversion; the input must then
     carry ``conversion_id`` (``click_rows``).
+
+    Weights and credits are summed as 18-place decimals: decimal addition is
+    exact, so the report does not depend on how rows are partitioned or in
+    which order partial sums meet (a double sum can differ in its last bit
+    and flip a rounding). A weight below 5e-19 (a click some 420 positions
+    from its journey's end) counts as zero.
     """
     if normalize_by not in ("user", "journey"):
         raise ValueError("normalize_by must be 'user' or 'journey'")
     group = ["user_id"] + (["conversion_id"] if normalize_by == "journey" else [])
-    weight = F.pow(F.lit(0.5), (F.col("n") - F.col("p")) / F.lit(float(half_life)))
+    weight = (F.col("clicks") * F.pow(F.lit(0.5), (F.col("n") - F.col("p")) / F.lit(float(half_life)))).cast(dec(18))
     # One row per (group, campaign): the window below sees at most one row
     # per campaign of a user, however many clicks the user made.
     per_group = (
         summary.where(F.col("n") > 0)
         .groupBy(*group, "campaign_id")
-        .agg(F.sum(F.col("clicks") * weight).alias("w"), F.sum("spend").alias("spend"))
+        .agg(F.sum(weight).alias("w"), F.sum("spend").alias("spend"))
     )
-    credit = F.try_divide(F.col("w"), F.sum("w").over(Window.partitionBy(*group)))
+    total = F.sum("w").over(Window.partitionBy(*group))
+    credit = F.try_divide(F.col("w").cast("double"), total.cast("double")).cast(dec(18))
     per_campaign = per_group.withColumn("credit", credit).groupBy("campaign_id").agg(
         F.sum("credit").alias("credit"), F.sum("spend").alias("spend")
     )
     model = TIME_DECAY + ("_journey" if normalize_by == "journey" else "")
     credit_total = F.col("credit")
-    cpa = F.round(F.try_divide(F.col("spend").cast("double"), credit_total), 2).cast(dec(2))
     return _report(
-        per_campaign, model, F.round(credit_total.cast(dec(18)), 2).cast(dec(2)), F.col("spend"),
-        F.when(credit_total != 0, cpa),
+        per_campaign, model, round_half_up(credit_total, 2), F.col("spend"),
+        ratio(F.col("spend"), credit_total, 2),
     )
 
 
