@@ -60,28 +60,41 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
+def _key_checks(df: DataFrame, table: str, col: str) -> DataFrame:
+    """'unique' and 'not_null' failures of one key column from a single grouped count.
+
+    NULL forms its own group, so its count is the not-NULL failures, and the
+    non-NULL groups counted more than once are the uniqueness failures.
+    """
+    per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    key = F.col(col)
+    totals = per_value.agg(
+        F.count_if(key.isNotNull() & (F.col("n") > 1)).alias("dups"),
+        F.coalesce(F.sum(F.when(key.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+    )
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                     F.lit(check).alias("check"), F.col(value).alias("failures"))
+            for check, value in (("unique", "dups"), ("not_null", "nulls"))]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """The build's 33 key assertions: failures and a pass flag per (table, column, check).
 
     'unique' counts distinct non-NULL values occurring more than once;
-    'not_null' counts NULL rows. Not-NULL checks of one table share one scan.
+    'not_null' counts NULL rows. Both checks of a key column come from one
+    grouped count; the not-NULL-only columns of a table share one scan.
     """
-    not_null: dict[str, list[str]] = {}
-    for table, col in UNIQUE_KEYS + NOT_NULL_ONLY:
-        not_null.setdefault(table, []).append(col)
-    frames = []
-    for table, cols in not_null.items():
+    frames = [_key_checks(tables[table], table, col) for table, col in UNIQUE_KEYS]
+    only: dict[str, list[str]] = {}
+    for table, col in NOT_NULL_ONLY:
+        only.setdefault(table, []).append(col)
+    for table, cols in only.items():
         counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(cols)])
         rows = [F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
                          F.lit("not_null").alias("check"), F.col(f"c{i}").alias("failures"))
                 for i, c in enumerate(cols)]
         frames.append(counts.select(F.inline(F.array(*rows))))
-    for table, col in UNIQUE_KEYS:
-        failures = check_unique(tables[table], col).agg(F.count(F.lit(1)).alias("failures"))
-        frames.append(failures.select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-            F.lit("unique").alias("check"), "failures",
-        ))
     return _union(frames).withColumn("passed", F.col("failures") == 0)
 
 
