@@ -119,3 +119,11 @@ def test_zero_based_positions_shift_after_sentinel(spark):
     positions = sorted((r.campaign_id, r.click_position)
                        for r in staging.stage_events(raw, position_base=0).collect())
     assert positions == [("1", 1), ("2", 2), ("3", None)]
+
+
+def test_text_ids_are_kept_as_text(spark):
+    # Made-up rows for the test: ids exported as text, one not numeric.
+    raw = events(spark, [_click(1, 1, 7, 0, -1, -1, -1, -1, 1.0), _click(2, 2, 8, 0, -1, -1, -1, -1, 1.0)])
+    raw = raw.withColumn("uid", raw["uid"].cast("string")).replace("2", "u-2", subset=["uid"])
+    ids = sorted(r.user_id for r in staging.stage_events(raw).collect())
+    assert ids == ["1", "u-2"]

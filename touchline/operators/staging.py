@@ -25,9 +25,20 @@ def _drop_sentinel(name: str, cast: str) -> Column:
     return F.when(c == F.lit(-1).cast(cast), F.lit(None).cast(cast)).otherwise(c)
 
 
-def _as_text(name: str) -> Column:
-    """An id as decimal text; a numeric id never becomes ``'1.0'``."""
-    return _c(name).cast("bigint").cast("string")
+def _as_text(raw: DataFrame, name: str) -> Column:
+    """An id as text: numbers as decimal integers (never ``'1.0'``), text ids unchanged."""
+    kind = raw.schema[name].dataType.typeName()
+    if kind == "string":
+        return _c(name)
+    if kind in ("double", "float", "decimal"):
+        return _c(name).cast("bigint").cast("string")
+    return _c(name).cast("string")
+
+
+def _text_without_sentinel(raw: DataFrame, name: str) -> Column:
+    """An id as text with the -1 sentinel turned into NULL."""
+    text = _as_text(raw, name)
+    return F.when(text == F.lit("-1"), F.lit(None).cast("string")).otherwise(text)
 
 
 # Predicates that keep a raw row in staging, per source.
@@ -55,20 +66,20 @@ def stage_events(raw: DataFrame, position_base: int = 1) -> DataFrame:
     if position_base == 0:
         position = position + F.lit(1)
     return raw.where(events_kept()).select(
-        _as_text("uid").alias("user_id"),
+        _as_text(raw, "uid").alias("user_id"),
         _c("timestamp").cast("bigint").alias("click_timestamp_rel"),
-        _as_text("campaign").alias("campaign_id"),
+        _as_text(raw, "campaign").alias("campaign_id"),
         _c("click").cast("int").alias("is_click"),
         F.coalesce(_c("conversion").cast("int"), F.lit(0)).alias("is_conversion_journey"),
         F.coalesce(_c("attribution").cast("int"), F.lit(0)).alias("network_attribution"),
-        _drop_sentinel("conversion_id", "bigint").cast("string").alias("conversion_id"),
+        _text_without_sentinel(raw, "conversion_id").alias("conversion_id"),
         _drop_sentinel("conversion_timestamp", "bigint").alias("conversion_timestamp_rel"),
         position.alias("click_position"),
         _drop_sentinel("click_nb", "int").alias("total_clicks_in_journey"),
         F.coalesce(_c("cost").cast("double").cast(COST), F.lit(0).cast(COST)).alias("click_cost"),
         _c("cpo").cast("double").cast(COST).alias("cost_per_order"),
         _drop_sentinel("time_since_last_click", "bigint").alias("seconds_since_last_click"),
-        *[_as_text(f"cat{i}").alias(f"category_{i}") for i in range(1, 10)],
+        *[_as_text(raw, f"cat{i}").alias(f"category_{i}") for i in range(1, 10)],
     )
 
 
