@@ -1,7 +1,8 @@
 """Versioned Parquet tables under one shared root, published only when complete.
 
 A table version is written to a fresh folder and becomes visible only when
-a commit record naming that folder is appended to the root's log. Readers
+a commit record naming that folder is appended to the root's log (kept in
+one folder per table, so a lookup reads only that table's records). Readers
 resolve a table through the log, so a write that was stopped part way is
 never read, a re-run never mixes rows with an earlier attempt, and nothing
 is deleted or overwritten in place: replacing a table means committing a
@@ -115,7 +116,7 @@ class TableStore:
         record = Published(table_name, layer, version, path, rows)
         self.spark.createDataFrame(
             [(table_name, layer, version, path, rows, time.time_ns())], LOG_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(self.log_path)
+        ).coalesce(1).write.mode("append").partitionBy("table_name").parquet(self.log_path)
         return record
 
     def read(self, table_name: str, version: str | None = None) -> DataFrame:
