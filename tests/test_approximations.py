@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline import jobs
 
@@ -44,3 +45,23 @@ def test_approx_quartiles_hold_a_nearby_rank(spark, sample):
         target = -(-q * n // 1)
         positions = [i + 1 for i, x in enumerate(values) if x == v]
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
+
+
+def test_conversion_lag_against_brute_force(spark, sample):
+    rows = spark.read.parquet(f"{sample}/ad_events.parquet").where(
+        "uid IS NOT NULL AND timestamp IS NOT NULL AND click = 1 AND conversion = 1 AND conversion_id <> -1 "
+        "AND click_pos <> -1 AND click_pos = click_nb AND conversion_timestamp <> -1").select(
+        "campaign", (F.col("conversion_timestamp") - F.col("timestamp")).alias("lag")).collect()
+    lags: dict[str, list[int]] = {}
+    for r in rows:
+        lags.setdefault(str(r.campaign) if r.campaign is not None else None, []).append(r.lag)
+    got = {r.campaign_id: r for r in jobs.conversion_lag_by_campaign(spark, sample).collect()}
+    assert set(got) == set(lags)
+    for key, values in lags.items():
+        values.sort()
+        g, n = got[key], len(values)
+        assert (g.journeys, g.max_lag_seconds) == (n, values[-1])
+        assert g.mean_lag_seconds == pytest.approx(sum(values) / n)
+        for q, v in ((0.5, g.median_lag_seconds), (0.9, g.p90_lag_seconds)):
+            positions = [i + 1 for i, x in enumerate(values) if x == v]
+            assert positions and min(abs(p - -(-q * n // 1)) for p in positions) <= max(1, 0.01 * n)

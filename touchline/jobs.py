@@ -199,6 +199,11 @@ def top_conversion_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return journeys.top_conversion_paths(_touchpoints(Sources(spark, source_dir)))
 
 
+def conversion_lag_by_campaign(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per last-click campaign: how long after the last click journeys convert (mean, median, p90, max)."""
+    return journeys.conversion_lag_by_campaign(_touchpoints(Sources(spark, source_dir)))
+
+
 def journey_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conversion journeys whose clicks disagree with their declared length or positions."""
     return journeys.journey_consistency(_touchpoints(Sources(spark, source_dir)))

@@ -73,3 +73,29 @@ def journey_consistency(touchpoints: DataFrame) -> DataFrame:
     return per_journey.where(inconsistent).select(
         *JOURNEY, "observed_clicks", "declared_clicks", "distinct_positions", "null_positions"
     )
+
+
+def conversion_lag_by_campaign(touchpoints: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Seconds from each converting journey's last click to its conversion, per last-click campaign.
+
+    The last click is the one at the journey's declared last position
+    (``p = n``), as in last-click attribution. Per campaign: journeys, mean,
+    approximate median and 90th percentile (rank error about
+    ``journeys / accuracy``), and the longest lag. Quantiles use a bounded
+    sketch per campaign, so a hot campaign never holds every distinct lag in
+    one task. Lags can be negative when a conversion time precedes the click.
+    """
+    p, n = F.col("click_position"), F.col("total_clicks_in_journey")
+    lag = (F.col("conversion_timestamp_rel") - F.col("click_timestamp_rel")).alias("lag")
+    last = converting_journey_clicks(touchpoints).where((p == n) & F.col("conversion_timestamp_rel").isNotNull())
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    stats = last.select("campaign_id", lag).groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.avg("lag").alias("mean_lag_seconds"),
+        q.alias("q"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
+    return stats.select(
+        "campaign_id", "journeys", "mean_lag_seconds",
+        F.col("q")[0].alias("median_lag_seconds"), F.col("q")[1].alias("p90_lag_seconds"), "max_lag_seconds",
+    )
