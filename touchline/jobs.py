@@ -233,6 +233,12 @@ def channel_value_seller_gmv(spark: SparkSession, source_dir: str) -> DataFrame:
     return roi.channel_seller_gmv(_fact_leads(src), _fact_orders(src), staging.stage_items(src[schemas.ITEMS]))
 
 
+def channel_won_seller_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel: won sellers, those selling since the win, and the mean days to their first sale."""
+    src = Sources(spark, source_dir)
+    return roi.won_seller_activity(_fact_leads(src), _fact_orders(src), staging.stage_items(src[schemas.ITEMS]))
+
+
 def lead_cohort_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly first-contact cohorts per channel: distinct leads, closed leads, rate, days to close."""
     return roi.lead_cohort_funnel(_fact_leads(Sources(spark, source_dir)))

@@ -245,6 +245,44 @@ def channel_seller_gmv(leads: DataFrame, orders: DataFrame, items: DataFrame) ->
     )
 
 
+def won_seller_activity(leads: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per channel: how soon won sellers make their first delivered sale after the win.
+
+    A won seller is a closed lead's (channel, seller, won date). Its first
+    sale is the earliest purchase date, on or after the won date, of a
+    delivered order holding one of the seller's items. Items are reduced to
+    distinct (seller, purchase date) pairs before they meet the won sellers,
+    so a hot seller sends one row per selling day, not per item.
+    Per non-NULL channel: distinct won sellers, those with a sale since the
+    win, and the mean days to that first sale (1 place, NULL if none).
+    """
+    won = (
+        leads.where(F.col("is_closed") & F.col("acquisition_channel").isNotNull() & F.col("seller_id").isNotNull())
+        .select("acquisition_channel", "seller_id", "won_date").distinct()
+    )
+    delivered = orders.where(F.col("is_delivered")).select("order_id", F.col("date_id").alias("sale_date"))
+    selling_days = items.select("order_id", "seller_id").join(delivered, "order_id") \
+        .select("seller_id", "sale_date").distinct()
+    first_sale = (
+        won.join(selling_days, "seller_id", "left")
+        .where(F.col("sale_date").isNull() | (F.col("sale_date") >= F.col("won_date")))
+        .groupBy("acquisition_channel", "seller_id", "won_date")
+        .agg(F.min("sale_date").alias("first_sale"))
+    )
+    per_seller = won.join(first_sale, ["acquisition_channel", "seller_id", "won_date"], "left").groupBy(
+        "acquisition_channel", "seller_id").agg(
+        F.min(F.datediff("first_sale", "won_date")).alias("days"))
+    per_channel = per_seller.groupBy("acquisition_channel").agg(
+        F.count(F.lit(1)).alias("won_sellers"),
+        F.count("days").alias("selling_sellers"),
+        F.sum("days").alias("days_sum"),
+    )
+    return per_channel.select(
+        "acquisition_channel", "won_sellers", "selling_sellers",
+        ratio(F.col("days_sum"), F.col("selling_sellers"), 1, den_is_count=True).alias("avg_days_to_first_sale"),
+    )
+
+
 def lead_cohort_funnel(leads: DataFrame) -> DataFrame:
     """Monthly first-contact cohorts per channel: distinct leads, distinct closed leads, rate, days."""
     month = F.date_format("first_contact_date", "yyyy-MM")
