@@ -95,3 +95,20 @@ def test_results_do_not_depend_on_partitioning(spark, sample):
     a = at.attribution_comparison(star.fact_touchpoints(staging.stage_events(raw))).collect()
     b = at.attribution_comparison(star.fact_touchpoints(staging.stage_events(raw.repartition(37)))).collect()
     assert a == b
+
+
+def test_weekly_attribution_adds_up_to_campaign_totals(spark, sample):
+    weekly = jobs.campaign_attribution_drift(spark, sample).collect()
+    total = {(r.campaign_id, r.attribution_model): r for r in jobs.attribution_comparison(spark, sample).collect()}
+    sums: dict = {}
+    for r in weekly:
+        key = (r.campaign_id, r.attribution_model)
+        spend, credit, weeks = sums.get(key, (D(0), D(0), 0))
+        sums[key] = (spend + r.total_spend, credit + (r.attributed_conversions or 0), weeks + 1)
+    assert set(sums) == set(total)
+    for key, (spend, credit, weeks) in sums.items():
+        assert spend == total[key].total_spend
+        if key[1] in ("linear", "position_based", "time_decay"):
+            assert abs(credit - total[key].attributed_conversions) <= D("0.005") * (weeks + 1)
+        else:
+            assert credit >= total[key].attributed_conversions

@@ -177,6 +177,11 @@ def attribution_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(rec.path).orderBy(F.col("campaign_id").asc_nulls_last(), "attribution_model")
 
 
+def campaign_attribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's credited conversions, spend and CPA per campaign and relative week of the click."""
+    return at.attribution_by_week(_touchpoints(Sources(spark, source_dir)))
+
+
 def attribution_model_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per campaign: how many models credit it and how far their credited conversions spread."""
     return at.attribution_model_spread(at.attribution_comparison(_touchpoints(Sources(spark, source_dir))))

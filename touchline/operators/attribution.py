@@ -54,77 +54,85 @@ def converting_clicks(touchpoints: DataFrame) -> DataFrame:
     return touchpoints.where(F.col("is_conversion_journey") == 1)
 
 
-def click_rows(touchpoints: DataFrame) -> DataFrame:
-    """Converting clicks as a one-click-per-row summary; no shuffle."""
+def click_rows(touchpoints: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Converting clicks as a one-click-per-row summary; no shuffle.
+
+    ``by`` names extra columns of the touchpoints to report by besides the
+    campaign (for example a time bucket); every model then groups by them too.
+    """
     return converting_clicks(touchpoints).select(
-        "campaign_id", "user_id", "conversion_id", F.col(N).alias("n"), F.col(P).alias("p"),
+        "campaign_id", *by, "user_id", "conversion_id", F.col(N).alias("n"), F.col(P).alias("p"),
         F.lit(1).cast("bigint").alias("clicks"), F.col("click_cost").alias("spend"),
     )
 
 
-def click_summary(touchpoints: DataFrame) -> DataFrame:
+def click_summary(touchpoints: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Converting clicks counted per ``(campaign, user, n, p)``: the shared input of all five models."""
     return (
         converting_clicks(touchpoints)
-        .groupBy("campaign_id", "user_id", F.col(N).alias("n"), F.col(P).alias("p"))
+        .groupBy("campaign_id", *by, "user_id", F.col(N).alias("n"), F.col(P).alias("p"))
         .agg(F.count(F.lit(1)).alias("clicks"), F.sum("click_cost").alias("spend"))
     )
 
 
-def _report(df: DataFrame, model: str, conversions: Column, spend: Column, cpa: Column) -> DataFrame:
+def _report(df: DataFrame, model: str, conversions: Column, spend: Column, cpa: Column,
+            by: tuple[str, ...] = ()) -> DataFrame:
     values = [F.col("campaign_id"), F.lit(model), conversions, spend.cast(dec(12)), cpa]
-    return df.select(*[v.alias(name) for v, name in zip(values, OUTPUT_COLUMNS)])
+    named = [v.alias(name) for v, name in zip(values, OUTPUT_COLUMNS)]
+    return df.select(named[0], *by, *named[1:])
 
 
-def _click_model(summary: DataFrame, keep: Column, model: str, per_conversion: bool) -> DataFrame:
+def _click_model(summary: DataFrame, keep: Column, model: str, per_conversion: bool,
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """Credit distinct users (or user conversions) whose qualifying click a campaign received."""
-    grain = ["campaign_id", "user_id"] + (["conversion_id"] if per_conversion else [])
+    grain = ["campaign_id", *by, "user_id"] + (["conversion_id"] if per_conversion else [])
     # Distinct users first, then the campaign: both steps pre-aggregate.
     per_user = summary.where(keep).groupBy(*grain).agg(F.sum("spend").alias("spend"))
-    per_campaign = per_user.groupBy("campaign_id").agg(
+    per_campaign = per_user.groupBy("campaign_id", *by).agg(
         F.count(F.lit(1)).alias("conversions"), F.sum("spend").alias("spend")
     )
     return _report(
         per_campaign, model, F.col("conversions"), F.col("spend"),
-        ratio(F.col("spend"), F.col("conversions"), 2, den_is_count=True),
+        ratio(F.col("spend"), F.col("conversions"), 2, den_is_count=True), by,
     )
 
 
-def last_click(summary: DataFrame, per_conversion: bool = False) -> DataFrame:
+def last_click(summary: DataFrame, per_conversion: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """The campaign of each converting journey's last click (``p = n``)."""
     model = LAST_CLICK + ("_conversions" if per_conversion else "")
-    return _click_model(summary, F.col("p") == F.col("n"), model, per_conversion)
+    return _click_model(summary, F.col("p") == F.col("n"), model, per_conversion, by)
 
 
-def first_click(summary: DataFrame, per_conversion: bool = False) -> DataFrame:
+def first_click(summary: DataFrame, per_conversion: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """The campaign of each converting journey's first click (``p = 1``)."""
     model = FIRST_CLICK + ("_conversions" if per_conversion else "")
-    return _click_model(summary, F.col("p") == 1, model, per_conversion)
+    return _click_model(summary, F.col("p") == 1, model, per_conversion, by)
 
 
-def _fraction_model(summary: DataFrame, numerator: Column, denominator: Column, model: str) -> DataFrame:
+def _fraction_model(summary: DataFrame, numerator: Column, denominator: Column, model: str,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Sum exact credit fractions ``numerator/denominator`` per click and campaign."""
     per_fraction = (
         summary.where(F.col("n") > 0)
-        .groupBy("campaign_id", numerator.alias("num"), denominator.alias("den"))
+        .groupBy("campaign_id", *by, numerator.alias("num"), denominator.alias("den"))
         .agg(F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"))
     )
-    per_campaign = per_fraction.groupBy("campaign_id").agg(
+    per_campaign = per_fraction.groupBy("campaign_id", *by).agg(
         snap(F.sum(exact_fraction(F.col("clicks") * F.col("num"), F.col("den")))).alias("credit"),
         F.sum("spend").alias("spend"),
     )
     return _report(
         per_campaign, model, round_half_up(F.col("credit"), 2), F.col("spend"),
-        ratio(F.col("spend"), F.col("credit"), 2),
+        ratio(F.col("spend"), F.col("credit"), 2), by,
     )
 
 
-def linear(summary: DataFrame) -> DataFrame:
+def linear(summary: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every click of a journey earns ``1/n`` of its conversion."""
-    return _fraction_model(summary, F.lit(1), F.col("n"), LINEAR)
+    return _fraction_model(summary, F.lit(1), F.col("n"), LINEAR, by)
 
 
-def position_based(summary: DataFrame, first: float = 0.4, last: float = 0.4) -> DataFrame:
+def position_based(summary: DataFrame, first: float = 0.4, last: float = 0.4, by: tuple[str, ...] = ()) -> DataFrame:
     """40% to the first and last click, 20% shared by the middle; 1 and 0.5 each for short journeys.
 
     Rules apply in order: ``n = 1`` gives 1, ``n = 2`` gives 0.5, ``p = 1``
@@ -145,10 +153,11 @@ def position_based(summary: DataFrame, first: float = 0.4, last: float = 0.4) ->
         .when((p == 1) | (p == n), F.lit(1000))
         .otherwise(F.lit(1000) * (n - 2))
     )
-    return _fraction_model(summary, num, den, POSITION_BASED)
+    return _fraction_model(summary, num, den, POSITION_BASED, by)
 
 
-def time_decay(summary: DataFrame, half_life: float = 7.0, normalize_by: str = "user") -> DataFrame:
+def time_decay(summary: DataFrame, half_life: float = 7.0, normalize_by: str = "user",
+               by: tuple[str, ...] = ()) -> DataFrame:
     """Weight ``0.5^((n-p)/half_life)`` per click, normalised per user (or per journey).
 
     A click with no position has no weight and no credit but its cost still
@@ -171,19 +180,19 @@ def time_decay(summary: DataFrame, half_life: float = 7.0, normalize_by: str = "
     # per campaign of a user, however many clicks the user made.
     per_group = (
         summary.where(F.col("n") > 0)
-        .groupBy(*group, "campaign_id")
+        .groupBy(*group, "campaign_id", *by)
         .agg(F.sum(weight).alias("w"), F.sum("spend").alias("spend"))
     )
     total = F.sum("w").over(Window.partitionBy(*group))
     credit = F.try_divide(F.col("w").cast("double"), total.cast("double")).cast(dec(18))
-    per_campaign = per_group.withColumn("credit", credit).groupBy("campaign_id").agg(
+    per_campaign = per_group.withColumn("credit", credit).groupBy("campaign_id", *by).agg(
         F.sum("credit").alias("credit"), F.sum("spend").alias("spend")
     )
     model = TIME_DECAY + ("_journey" if normalize_by == "journey" else "")
     credit_total = F.col("credit")
     return _report(
         per_campaign, model, round_half_up(credit_total, 2), F.col("spend"),
-        ratio(F.col("spend"), credit_total, 2),
+        ratio(F.col("spend"), credit_total, 2), by,
     )
 
 
@@ -214,15 +223,16 @@ def _per_conversion(count: str) -> bool:
     return count == "conversions"
 
 
-def compare_models(summary: DataFrame) -> DataFrame:
+def compare_models(summary: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The five models over one click summary, stacked in long form, sorted by campaign (NULL last) and model."""
-    parts = [last_click(summary), first_click(summary), linear(summary),
-             time_decay(summary), position_based(summary)]
+    parts = [last_click(summary, by=by), first_click(summary, by=by), linear(summary, by),
+             time_decay(summary, by=by), position_based(summary, by=by)]
     widened = [p.withColumn("attributed_conversions", F.col("attributed_conversions").cast(dec(2))) for p in parts]
     stacked = widened[0]
     for part in widened[1:]:
         stacked = stacked.unionByName(part)
-    return stacked.orderBy(F.col("campaign_id").asc_nulls_last(), F.col("attribution_model").asc())
+    return stacked.orderBy(F.col("campaign_id").asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in by],
+                           F.col("attribution_model").asc())
 
 
 def attribution_comparison(touchpoints: DataFrame) -> DataFrame:
@@ -236,6 +246,19 @@ def attribution_comparison(touchpoints: DataFrame) -> DataFrame:
     return compare_models(click_summary(touchpoints).checkpoint())
 
 
+def attribution_by_week(touchpoints: DataFrame) -> DataFrame:
+    """The five models per campaign and relative week of the click (604,800 s from the window start).
+
+    Time-decay credit is still normalised over all of a user's clicks, then
+    split by the week each click fell in; first and last click count the
+    distinct users credited in that week. Shows how the models' verdicts on a
+    campaign move over time. One checkpointed summary serves all five.
+    """
+    week = F.floor(F.col("click_timestamp_rel") / F.lit(7 * 86400)).cast("bigint")
+    summary = click_summary(touchpoints.withColumn("week_index", week), by=("week_index",)).checkpoint()
+    return compare_models(summary, by=("week_index",))
+
+
 def attribution_model_spread(comparison: DataFrame) -> DataFrame:
     """Per campaign: how many models credit it and how far their credited conversions spread.
 
