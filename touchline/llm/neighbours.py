@@ -104,7 +104,7 @@ def _descent(edges: DataFrame, prepared: DataFrame, cells: int, degree: int) ->
     farthest = edges.groupBy("node").agg(F.min("likeness").alias("farthest"), F.count("*").alias("known"))
     farthest = farthest.select("node", F.when(F.col("known") < degree, F.lit(-2.0)).otherwise(F.col("farthest")).cast("float").alias("farthest"))
     sent = (around.select("cell", F.col("near").alias("node")).distinct().join(prepared.select("node", "vector"), "node")
-            .join(farthest, "node", "left").select("cell", "node", "vector", F.coalesce("farthest", F.lit(-2.0)).cast("float").alias("farthest")))
+            .join(farthest, "node", "left").select(F.col("cell").alias("at"), "node", "vector", F.coalesce("farthest", F.lit(-2.0)).cast("float").alias("farthest")))
 
     def compare(around: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         sent = sent.sort_values("node")
@@ -122,7 +122,7 @@ def _descent(edges: DataFrame, prepared: DataFrame, cells: int, degree: int) ->
         _, once = np.unique(a * len(ids) + b, return_index=True)
         return pd.DataFrame({"node": ids[a[once]], "near": ids[b[once]], "likeness": likeness[once]})
 
-    better = around.groupBy("cell").cogroup(sent.groupBy("cell")).applyInPandas(compare, "node long, near long, likeness float")
+    better = around.groupBy("cell").cogroup(sent.groupBy("at")).applyInPandas(compare, "node long, near long, likeness float")
     return _nearest(edges.union(better), "node", degree)
 
 
@@ -159,8 +159,8 @@ def _walk(starts: DataFrame, edges: DataFrame, prepared: DataFrame, cells: int,
         met = ahead.join(ways, "node").select("query", "near").distinct().join(seen.select("query", "near"), ["query", "near"], "left_anti")
         met = met.select(_cell("query", cells), "query", "near")
         needed = met.select("cell", F.col("near").alias("node")).union(met.select("cell", "query")).distinct()
-        sent = needed.join(prepared.select("node", "vector"), "node").select("cell", "node", "vector")
-        new = met.groupBy("cell").cogroup(sent.groupBy("cell")).applyInPandas(compare, "query long, near long, likeness float")
+        sent = needed.join(prepared.select("node", "vector"), "node").select(F.col("cell").alias("at"), "node", "vector")
+        new = met.groupBy("cell").cogroup(sent.groupBy("at")).applyInPandas(compare, "query long, near long, likeness float")
         pool = seen.withColumn("done", F.lit(True)).union(new.withColumn("done", F.lit(False)))
         order = Window.partitionBy("query").orderBy(F.desc("likeness"), "near")
         seen = pool.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= kept).drop("rank").checkpoint()
