@@ -26,6 +26,8 @@ ORDERS, SIDE_BY_SIDE = 2, 1024
 DESCENTS = 4
 #: Nodes (or queries) whose neighbourhoods are compared in one cell.
 CELL = 2048
+#: Cells at least: with about as many as a node has neighbours, a vector is sent equally often at any size.
+CELLS = 32
 #: Nearest nodes that a query keeps while it walks, and steps at most.
 KEPT, STEPS = 128, 6
 
@@ -134,7 +136,7 @@ def neighbour_graph(prepared: DataFrame, count: int, degree: int = DEGREE, desce
     edges = _nearest(first, "node", degree).checkpoint()
     if count > SIDE_BY_SIDE:
         for _ in range(descents):
-            edges = _descent(edges, prepared, -(-count // CELL), degree).checkpoint()
+            edges = _descent(edges, prepared, max(CELLS, count // CELL), degree).checkpoint()
     return edges
 
 
@@ -199,7 +201,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
     edges = neighbour_graph(prepared, count)
     asked = asked.distinct().join(nodes.select("node", "embedding"), "embedding").select(F.col("vec_id").alias("query_id"), "node").checkpoint()
     starts = asked.select("node").distinct()
-    met = _walk(starts, edges, prepared, -(-count // CELL), KEPT, STEPS)
+    met = _walk(starts, edges, prepared, max(CELLS, count // CELL), KEPT, STEPS)
     # half precision may swap close neighbours, so some more are measured exactly
     best = Window.partitionBy("query").orderBy(F.desc("likeness"), "near")
     near = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 4 * (k + 1)).drop("rank")
