@@ -41,7 +41,7 @@ def built(spark):
                                   "shipping_limit_date string, price double, freight_value double")
     sl = staging.stage_leads(leads)
     channels = star.dim_channel(sl)
-    fl = star.fact_leads(sl, staging.stage_deals(deals), channels)
+    fl = star.fact_leads(sl, staging.stage_deals(deals))
     si = staging.stage_items(items)
     fo = star.fact_orders(staging.stage_orders(orders), staging.stage_payments(payments), si)
     return dict(leads=fl.cache(), orders=fo.cache(), channels=channels.cache(), items=si)

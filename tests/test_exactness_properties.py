@@ -35,7 +35,7 @@ money = st.integers(min_value=0, max_value=10**14).map(lambda cents: Decimal(cen
        st.sampled_from([1, 2, 4]))
 def test_ratio_by_count_matches_exact_half_up(spark, cases, places):
     df = spark.createDataFrame([(str(a), b) for a, b in cases], "a string, b long")
-    got = df.select(numeric.ratio(F.col("a").cast("decimal(26,12)"), F.col("b"), places, den_is_count=True)
+    got = df.select(numeric.ratio(F.col("a").cast("decimal(26,12)"), F.col("b"), places)
                     .alias("r")).collect()
     for (a, b), row in zip(cases, got):
         assert row.r == _half_up(Fraction(a) / b, places), (a, b, places)

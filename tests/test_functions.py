@@ -17,10 +17,10 @@ def _one(spark, col):
 
 
 def test_ratio_rounds_half_up_and_nulls_on_zero(spark):
-    assert _one(spark, numeric.ratio(F.lit(D("1.125")), F.lit(1), 2, den_is_count=True)) == D("1.13")
-    assert _one(spark, numeric.ratio(F.lit(D("-1.125")), F.lit(1), 2, den_is_count=True)) == D("-1.13")
-    assert _one(spark, numeric.ratio(F.lit(D("1")), F.lit(3), 4, den_is_count=True)) == D("0.3333")
-    assert _one(spark, numeric.ratio(F.lit(D("1")), F.lit(0), 2, den_is_count=True)) is None
+    assert _one(spark, numeric.ratio(F.lit(D("1.125")), F.lit(1), 2)) == D("1.13")
+    assert _one(spark, numeric.ratio(F.lit(D("-1.125")), F.lit(1), 2)) == D("-1.13")
+    assert _one(spark, numeric.ratio(F.lit(D("1")), F.lit(3), 4)) == D("0.3333")
+    assert _one(spark, numeric.ratio(F.lit(D("1")), F.lit(0), 2)) is None
     assert _one(spark, numeric.pct(F.lit(2), F.lit(3), 2)) == D("66.67")
 
 

@@ -23,34 +23,35 @@ def dec(places: int) -> DecimalType:
     return DecimalType(38, places)
 
 
-def to_money(col: Column | str, scale: int = 2, precision: int = 18) -> Column:
-    """Cast a number to a decimal, rounding half up at ``scale`` places."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(DecimalType(precision, scale))
-
-
 def round_half_up(col: Column, places: int) -> Column:
     """Round a decimal (or exact integer) half up and type it ``decimal(38, places)``."""
     return F.round(col, places).cast(dec(places))
 
 
-def ratio(num: Column, den: Column, places: int, *, den_is_count: bool = False) -> Column:
-    """``round_half_up(num / den, places)``, NULL when ``den`` is 0 or NULL.
+# Fractional digits that a ratio's two sides keep; each side may have 17 digits before the point.
+RATIO_SCALE = 15
+
 
-    The numerator is held as ``decimal(26,12)``. A count denominator is held
-    as ``decimal(20,0)``, which leaves the quotient 24 fractional digits;
-    a fractional denominator as ``decimal(24,12)``, which leaves 12. Both are
-    far beyond the places reported, so the half-up rounding is exact unless
-    the true quotient lies within 1e-12 of a rounding boundary.
+def ratio(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` rounded half up at ``places``, NULL when ``den`` is 0 or NULL.
+
+    Both sides become whole numbers in units of 1e-15 and are divided as
+    such, so the rounding is exact however large the counts or sums are.
     """
-    n = num.cast(DecimalType(26, 12))
-    d = den.cast(DecimalType(20, 0)) if den_is_count else den.cast(DecimalType(24, 12))
-    return round_half_up(F.try_divide(n, d), places)
+    def units(value: Column) -> Column:
+        return (value.cast(DecimalType(38, RATIO_SCALE)) * F.lit(10**RATIO_SCALE)).cast(DecimalType(38, 0))
+
+    n, d = units(num), units(den)
+    doubled = F.abs(d) * F.lit(2)
+    # floor(x + 1/2) of the absolute quotient, in units of the last place
+    steps = F.call_function("div", F.abs(n) * F.lit(2 * 10**places) + F.abs(d), F.nullif(doubled, F.lit(0)))
+    signed = F.when(F.signum(n) * F.signum(d) < 0, -steps).otherwise(steps)
+    return round_half_up(signed.cast(DecimalType(20, 0)) / F.lit(10**places), places)
 
 
 def pct(part: Column, whole: Column, places: int) -> Column:
     """``100 * part / whole`` for counts, rounded half up; NULL when ``whole`` is 0."""
-    return ratio(part.cast(DecimalType(24, 0)) * F.lit(100), whole, places, den_is_count=True)
+    return round_half_up(ratio(part, whole, places + 2) * F.lit(100), places)
 
 
 def exact_fraction(num: Column, den: Column) -> Column:

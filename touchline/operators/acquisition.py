@@ -48,5 +48,5 @@ def customer_acquisition_cost(touchpoints: DataFrame, leads: DataFrame, channels
         "acquisition_channel", "channel_type", "spend_source",
         round_half_up(F.col("spend"), 2).alias("marketing_spend"),
         F.col("customers").alias("customers_acquired"),
-        ratio(F.col("spend"), F.col("customers"), 2, den_is_count=True).alias("cac"),
+        ratio(F.col("spend"), F.col("customers"), 2).alias("cac"),
     )

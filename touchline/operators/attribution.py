@@ -93,7 +93,7 @@ def _click_model(summary: DataFrame, keep: Column, model: str, per_conversion: b
     )
     return _report(
         per_campaign, model, F.col("conversions"), F.col("spend"),
-        ratio(F.col("spend"), F.col("conversions"), 2, den_is_count=True), by,
+        ratio(F.col("spend"), F.col("conversions"), 2), by,
     )
 
 
@@ -166,33 +166,35 @@ def time_decay(summary: DataFrame, half_life: float = 7.0, normalize_by: str = "
     so each journey hands out exactly one conversion; the input must then
     carry ``conversion_id`` (``click_rows``).
 
-    Weights and credits are summed as 18-place decimals: decimal addition is
-    exact, so the report does not depend on how rows are partitioned or in
-    which order partial sums meet (a double sum can differ in its last bit
-    and flip a rounding). A weight below 5e-19 (a click some 420 positions
-    from its journey's end) counts as zero.
+    Only the ratio of weights matters, so distances from the journey's end are
+    measured from the group's smallest: the nearest click weighs 1 and no
+    weight can vanish or overflow as a whole. Weights and credits are summed as
+    decimals, which are exact to add, so the report does not depend on how rows
+    are partitioned.
     """
     if normalize_by not in ("user", "journey"):
         raise ValueError("normalize_by must be 'user' or 'journey'")
     group = ["user_id"] + (["conversion_id"] if normalize_by == "journey" else [])
-    weight = (F.col("clicks") * F.pow(F.lit(0.5), (F.col("n") - F.col("p")) / F.lit(float(half_life)))).cast(dec(18))
-    # One row per (group, campaign): the window below sees at most one row
-    # per campaign of a user, however many clicks the user made.
-    per_group = (
+    # One row per campaign and distance of a group: the window below sees a
+    # few rows per campaign of a user, however many clicks the user made.
+    per_distance = (
         summary.where(F.col("n") > 0)
-        .groupBy(*group, "campaign_id", *by)
-        .agg(F.sum(weight).alias("w"), F.sum("spend").alias("spend"))
+        .groupBy(*group, "campaign_id", *by, (F.col("n") - F.col("p")).alias("distance"))
+        .agg(F.sum("clicks").alias("clicks"), F.sum("spend").alias("spend"))
     )
-    total = F.sum("w").over(Window.partitionBy(*group))
-    credit = F.try_divide(F.col("w").cast("double"), total.cast("double")).cast(dec(18))
-    per_campaign = per_group.withColumn("credit", credit).groupBy("campaign_id", *by).agg(
+    whole = Window.partitionBy(*group)
+    beyond = F.col("distance") - F.min("distance").over(whole)
+    weighted = per_distance.withColumn(
+        "w", (F.col("clicks") * F.pow(F.lit(0.5), beyond / F.lit(float(half_life)))).cast(dec(26)))
+    credit = F.try_divide(F.col("w").cast("double"), F.sum("w").over(whole).cast("double")).cast(dec(24))
+    per_campaign = weighted.withColumn("credit", credit).groupBy("campaign_id", *by).agg(
         F.sum("credit").alias("credit"), F.sum("spend").alias("spend")
     )
     model = TIME_DECAY + ("_journey" if normalize_by == "journey" else "")
-    credit_total = F.col("credit")
+    cpa = F.try_divide(F.col("spend").cast("double"), F.col("credit").cast("double"))
     return _report(
-        per_campaign, model, round_half_up(credit_total, 2), F.col("spend"),
-        ratio(F.col("spend"), credit_total, 2), by,
+        per_campaign, model, round_half_up(F.col("credit"), 2), F.col("spend"),
+        round_half_up(cpa, 2), by,
     )
 
 

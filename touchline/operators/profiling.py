@@ -37,34 +37,21 @@ def _cells(df: DataFrame) -> DataFrame:
     return df.select(F.inline(cells))
 
 
-def _type_of(df: DataFrame) -> Column:
-    """The SQL type name of the column named in ``column_name``, from the table's schema."""
-    pairs = []
-    for c in df.columns:
-        pairs += [F.lit(c), F.lit(df.schema[c].dataType.simpleString())]
-    return F.create_map(*pairs)[F.col("column_name")]
-
-
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Per (table, column): type, NULL count, NULL share and exact distinct non-NULL count.
 
     Each table is unpivoted to one ``(column, value)`` row per cell and
-    counted per distinct pair, with map-side partial aggregation, then per
-    column: the distinct count is the number of non-NULL pairs. One scan per
-    table, and the shuffle carries distinct pairs rather than rows.
+    reduced to distinct non-NULL pairs, which are then counted per column; the
+    shuffle carries distinct pairs rather than rows. NULLs are counted directly,
+    so the columns of an empty table are listed too.
     """
     frames = []
     for table, df in tables.items():
-        per_value = _cells(df).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-        per_column = per_value.groupBy("column_name").agg(
-            F.sum("n").alias("_rows"),
-            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
-            F.count("v").alias("distinct_count"),
-        )
-        frames.append(per_column.select(
-            F.lit(table).alias("table_name"), "column_name", _type_of(df).alias("data_type"), "null_count",
-            pct(F.col("null_count"), F.col("_rows"), 2).alias("null_pct"), "distinct_count",
-        ))
+        distinct = _cells(df).where("v is not null").distinct().groupBy("column_name").agg(
+            F.count("v").alias("distinct_count"))
+        frames.append(_profile_nulls(df, table).join(distinct, "column_name", "left").select(
+            "table_name", "column_name", "data_type", "null_count", "null_pct",
+            F.coalesce("distinct_count", F.lit(0)).alias("distinct_count")))
     return _union(frames)
 
 
@@ -190,7 +177,7 @@ def timestamp_range(clickstream: DataFrame, col: str = "timestamp") -> DataFrame
                         F.count_if(t.isNull()).alias("null_count"))
     span = F.col("max_value") - F.col("min_value")
     return r.select("min_value", "max_value", span.alias("span_seconds"),
-                    ratio(span, F.lit(3600), 1, den_is_count=True).alias("span_hours"), "null_count")
+                    ratio(span, F.lit(3600), 1).alias("span_hours"), "null_count")
 
 
 def numeric_range(df: DataFrame, col: str) -> DataFrame:

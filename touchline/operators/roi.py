@@ -70,11 +70,11 @@ def campaign_cpa_from_rollup(rollup: DataFrame) -> DataFrame:
         "total_impressions", "unique_users_reached", "converting_users",
         "last_click_conversions", "first_click_conversions",
         round_half_up(spend, 2).alias("total_spend"),
-        ratio(spend, F.col("last_click_conversions"), 2, den_is_count=True).alias("cpa_last_click"),
-        ratio(spend, F.col("first_click_conversions"), 2, den_is_count=True).alias("cpa_first_click"),
+        ratio(spend, F.col("last_click_conversions"), 2).alias("cpa_last_click"),
+        ratio(spend, F.col("first_click_conversions"), 2).alias("cpa_first_click"),
         pct(F.col("converting_users"), F.col("unique_users_reached"), 4).alias("conversion_rate_pct"),
         F.coalesce(
-            ratio(F.col("converting_spend"), F.col("converting_clicks"), 4, den_is_count=True),
+            ratio(F.col("converting_spend"), F.col("converting_clicks"), 4),
             F.lit(0).cast(dec(4)),
         ).alias("avg_cpc_converting"),
     ).orderBy(F.col("total_spend").desc(), _nulls_last("campaign_id"))
@@ -133,8 +133,8 @@ def channel_funnel(leads: DataFrame, channels: DataFrame) -> DataFrame:
         "acquisition_channel", "total_leads", "closed_deals",
         (F.col("total_leads") - F.col("closed_deals")).alias("open_leads"),
         pct(F.col("closed_deals"), F.col("total_leads"), 2).alias("conversion_rate_pct"),
-        F.coalesce(ratio(F.col("days_sum"), F.col("days_n"), 1, den_is_count=True), zero1).alias("avg_days_to_close"),
-        F.coalesce(ratio(F.col("rev_sum"), F.col("rev_n"), 2, den_is_count=True), zero2).alias("avg_deal_revenue_brl"),
+        F.coalesce(ratio(F.col("days_sum"), F.col("days_n"), 1), zero1).alias("avg_days_to_close"),
+        F.coalesce(ratio(F.col("rev_sum"), F.col("rev_n"), 2), zero2).alias("avg_deal_revenue_brl"),
         F.coalesce(round_half_up(F.col("rev_sum"), 2), zero2).alias("total_pipeline_brl"),
     )
     return _with_channel_labels(report, channels, with_id=True).select(
@@ -195,7 +195,7 @@ def channel_value(leads: DataFrame, orders: DataFrame, channels: DataFrame, coun
     report = per_channel.join(matches, "acquisition_channel", "left").select(
         "acquisition_channel", "total_leads", "closed_deals",
         pct(F.col("closed_deals"), F.col("total_leads"), 2).alias("conversion_rate_pct"),
-        F.coalesce(ratio(F.col("rev_sum"), F.col("rev_n"), 2, den_is_count=True), zero2)
+        F.coalesce(ratio(F.col("rev_sum"), F.col("rev_n"), 2), zero2)
         .alias("avg_declared_monthly_rev_brl"),
         F.coalesce(round_half_up(F.col("rev_sum"), 2), zero2).alias("total_declared_monthly_rev_brl"),
         F.coalesce(round_half_up(F.col("rev_sum") * F.lit(12), 2), zero2).alias("annual_revenue_potential_brl"),
@@ -279,7 +279,7 @@ def won_seller_activity(leads: DataFrame, orders: DataFrame, items: DataFrame) -
     )
     return per_channel.select(
         "acquisition_channel", "won_sellers", "selling_sellers",
-        ratio(F.col("days_sum"), F.col("selling_sellers"), 1, den_is_count=True).alias("avg_days_to_first_sale"),
+        ratio(F.col("days_sum"), F.col("selling_sellers"), 1).alias("avg_days_to_first_sale"),
     )
 
 
@@ -300,7 +300,7 @@ def lead_cohort_funnel(leads: DataFrame) -> DataFrame:
     return per_cohort.select(
         "cohort_month", "acquisition_channel", "leads", "closed_leads",
         pct(F.col("closed_leads"), F.col("leads"), 2).alias("conversion_rate_pct"),
-        ratio(F.col("days_sum"), F.col("days_n"), 1, den_is_count=True).alias("avg_days_to_close"),
+        ratio(F.col("days_sum"), F.col("days_n"), 1).alias("avg_days_to_close"),
     )
 
 
@@ -329,5 +329,5 @@ def monthly_order_revenue(orders: DataFrame) -> DataFrame:
         round_half_up(F.col("revenue"), 2).alias("revenue_brl"),
         round_half_up(F.col("items_value"), 2).alias("items_value_brl"),
         round_half_up(F.col("freight"), 2).alias("freight_brl"),
-        ratio(F.col("revenue"), F.col("orders"), 2, den_is_count=True).alias("avg_order_value_brl"),
+        ratio(F.col("revenue"), F.col("orders"), 2).alias("avg_order_value_brl"),
     )

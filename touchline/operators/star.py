@@ -187,8 +187,8 @@ def fact_orders(orders: DataFrame, payments: DataFrame, items: DataFrame) -> Dat
     )
 
 
-def fact_leads(leads: DataFrame, deals: DataFrame, channels: DataFrame) -> DataFrame:
-    """Each lead joined to its closed deals (one row per deal row) and its channel.
+def fact_leads(leads: DataFrame, deals: DataFrame) -> DataFrame:
+    """Each lead joined to its closed deals (one row per deal row), with its channel's key.
 
     ``is_closed`` is whether a deal matched; ``days_to_close`` is won date
     minus first contact, possibly negative, NULL if either date is NULL.
@@ -198,8 +198,9 @@ def fact_leads(leads: DataFrame, deals: DataFrame, channels: DataFrame) -> DataF
     deal sends one row, not all of them, through the join's shuffle.
     """
     won = deals.groupBy(*deals.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_deal", F.lit(True))
-    chan = channels.select(F.col("channel_key").alias("acquisition_channel"), "channel_id")
-    joined = leads.join(won, "mql_id", "left").join(chan, "acquisition_channel", "left")
+    channel = F.col("acquisition_channel")
+    joined = leads.join(won, "mql_id", "left").withColumn(
+        "channel_id", F.when(channel.isNotNull(), surrogate_key(channel)))
     repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
     return repeated.select(
         "mql_id",
