@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from touchline import jobs, schemas
+from touchline.__main__ import main
+from touchline.plans.build import TABLES
 from touchline.sources import delimited, loader
 from touchline.sources.store import TableStore
 
@@ -49,3 +52,21 @@ def test_inventory_and_readiness_report_missing_sources(spark, scratch, data_dir
     checks = {r.check_name: r.passed for r in jobs.readiness_report(spark, partial).collect()}
     assert checks["clickstream_columns"] and checks["mql_id_columns"] and checks["origin_column"]
     assert not checks["table_shop_orders"] and not checks["all_checks"]
+
+
+def test_from_exports_to_checked_marts(spark, scratch, data_dir):
+    exports, source = f"{scratch}/exports", f"{data_dir}/sf0.001"
+    for name in schemas.ALL_SOURCES:
+        clicks = name == schemas.CLICKSTREAM
+        writer = spark.read.parquet(f"{source}/{name}.parquet").write.option("header", True).option("escape", '"')
+        if clicks:
+            writer = writer.option("sep", "\t").option("extension", "tsv").option("compression", "gzip")
+        writer.csv(f"{exports}/{name}")
+    warehouse = f"{scratch}/built"
+    assert main(["load", "--exports", exports, "--warehouse", warehouse]) == 0
+    status = main(["build", "--warehouse", warehouse, "--build-id", "first"])
+    store = TableStore(spark, warehouse)
+    assert {rec.table_name for rec in store.committed(version="first")} >= {name for name, _ in TABLES}
+    assert status == int(not store.read("quality_report").where("NOT passed").isEmpty())
+    for name in ("campaign_cpa", "attribution_linear", "channel_funnel"):
+        assert sorted(map(str, store.read(name).collect())) == sorted(map(str, getattr(jobs, name)(spark, source).collect())), name

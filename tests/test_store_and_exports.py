@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,6 +42,7 @@ def test_batch_parts_count_each_version_once(spark, scratch):
 def test_header_normalisation():
     assert loader.normalize_header("  Click Pos ") == "click_pos"
     assert loader.normalize_header("TIMESTAMP") == "timestamp"
+    assert loader.normalize_header("a  b") == "a__b"
 
 
 def test_delimited_tokens_quotes_and_types(spark, scratch):
@@ -54,7 +56,7 @@ def test_delimited_tokens_quotes_and_types(spark, scratch):
             '4,,n/a,-3\n')
     with open(f"{folder}/people.csv", "w") as fh:
         fh.write(text)
-    df = delimited.read_export(spark, f"{folder}/people.csv")
+    df = delimited.read_export(spark, f"{folder}/people.csv", multi_line=True)
     assert df.columns == ["id", "name", "score", "code"]
     assert [f.dataType.simpleString() for f in df.schema] == ["bigint", "string", "double", "bigint"]
     rows = {r.id: r for r in df.collect()}
@@ -79,3 +81,33 @@ def test_clickstream_prefers_gzipped_tsv_and_reads_all_files(spark, scratch):
 def test_missing_clickstream_export_is_reported(spark, scratch):
     with pytest.raises(FileNotFoundError):
         delimited.read_clickstream(spark, f"{scratch}/nothing-here")
+
+
+def test_codes_and_long_ids_stay_text(spark, scratch):
+    os.makedirs(f"{scratch}/exports")
+    with open(f"{scratch}/exports/codes.csv", "w") as fh:
+        fh.write("code,id,number\n10D,12345678901234567890,1e3\n12F,12345678901234567891,-.5\n")
+    df = delimited.read_export(spark, f"{scratch}/exports/codes.csv")
+    assert dict(df.dtypes) == {"code": "string", "id": "string", "number": "double"}
+    assert df.select("id").distinct().count() == 2
+
+
+def test_empty_partitioned_table_reads_back(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.publish(spark.range(3).selectExpr("id % 2 AS part", "id").where("id > 5"), "none", "facts", partition_by=["part"])
+    assert store.read("none").columns == ["part", "id"] and store.read("none").count() == 0
+
+
+def test_jobs_commit_at_once(spark, scratch):
+    store = TableStore(spark, scratch)
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda i: store.publish(spark.range(i), "shared", "facts", version=f"v{i}"), range(8)))
+    assert sorted(rec.row_count for rec in store.committed("shared")) == list(range(8))
+
+
+def test_tables_by_name_follow_a_rebuild(spark, scratch):
+    store = TableStore(spark, scratch)
+    for rows in (2, 5):
+        store.publish(spark.range(rows).selectExpr("id", "id % 2 AS part"), "named", "marts_test", partition_by=["part"])
+        assert store.register_tables() == ["marts_test.named"]
+        assert spark.sql("SELECT count(DISTINCT id, part) FROM marts_test.named").first()[0] == rows

@@ -3,6 +3,12 @@
     python -m touchline list
     python -m touchline run campaign_cpa --source /data/raw --output /data/reports/cpa
     python -m touchline build --source /data/raw --warehouse /shared/wh --build-id 2024-06-01
+    python -m touchline load --exports /data/exports --warehouse /shared/wh
+    python -m touchline build --warehouse /shared/wh
+
+``load`` lands delimited text exports as raw tables in the warehouse, and
+``build`` without ``--source`` builds from what was loaded last. A build
+whose key assertions do not all pass ends with status 1.
 
 On a cluster, ship the package (``--py-files``) and submit this file with
 the same arguments: ``spark-submit ... touchline/__main__.py run ...``.
@@ -19,7 +25,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from touchline import jobs
+from touchline import jobs, schemas
+from touchline.plans.build import build_warehouse
+from touchline.sources.delimited import export_reader
+from touchline.sources.loader import load_raw
+from touchline.sources.store import TableStore
+from touchline.sources.tables import LandedSources
 
 
 def job_names() -> list[str]:
@@ -37,9 +48,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet (else print the first rows)")
     run.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
     build = sub.add_parser("build", help="build every dimension, fact and mart")
-    build.add_argument("--source", required=True)
+    build.add_argument("--source", help="folder of raw tables (else those loaded into the warehouse)")
     build.add_argument("--warehouse", required=True, help="shared folder for the versioned tables")
     build.add_argument("--build-id", help="name of this build; reuse it to resume a stopped build")
+    load = sub.add_parser("load", help="land delimited text exports as raw tables")
+    load.add_argument("--exports", required=True, help="folder holding <table>.csv files or folders, and the clickstream's folder")
+    load.add_argument("--warehouse", required=True)
+    load.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -55,12 +70,17 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show, truncate=False)
         return 0
 
-    from touchline.plans.build import build_warehouse
-    from touchline.sources.store import TableStore
-    result = build_warehouse(spark, args.source, TableStore(spark, args.warehouse), build_id=args.build_id)
+    store = TableStore(spark, args.warehouse)
+    if args.command == "load":
+        reader = export_reader(spark, args.exports, multi_line=args.multi_line)
+        load_raw(spark, args.exports, schemas.ALL_SOURCES, store, reader=reader).show(truncate=False)
+        return 0
+    result = build_warehouse(spark, args.source or LandedSources(store), store, build_id=args.build_id)
     result.report.show(truncate=False)
     if result.quality is not None:
-        result.quality.where("NOT passed").show(50, truncate=False)
+        failed = result.quality.where("NOT passed")
+        failed.show(50, truncate=False)
+        return int(not failed.isEmpty())
     return 0
 
 

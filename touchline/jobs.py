@@ -33,7 +33,7 @@ def _channels(src: Sources) -> DataFrame:
 
 def _fact_leads(src: Sources) -> DataFrame:
     leads = staging.stage_leads(src[schemas.LEADS])
-    return star.fact_leads(leads, staging.stage_deals(src[schemas.DEALS]), star.dim_channel(leads))
+    return star.fact_leads(leads, staging.stage_deals(src[schemas.DEALS]))
 
 
 def _fact_orders(src: Sources) -> DataFrame:
@@ -109,7 +109,7 @@ def fact_touchpoints(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, shared_root(spark))
     rec = store.publish(_touchpoints(Sources(spark, source_dir)), "fact_touchpoints", "fact",
                         partition_by=_build.PARTITIONS["fact_touchpoints"])
-    return read_table(spark, rec.path, star.TOUCHPOINT_COLUMNS)
+    return read_table(spark, rec)
 
 
 def fact_conversions(spark: SparkSession, source_dir: str) -> DataFrame:

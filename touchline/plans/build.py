@@ -44,7 +44,6 @@ TABLES: list[tuple[str, str]] = [
 # Tables written in folders by a column, so readers filtering on it prune the rest: every
 # attribution mart reads only converting touchpoints.
 PARTITIONS = {"fact_touchpoints": ["is_conversion_journey"]}
-COLUMN_ORDER = {"fact_touchpoints": star.TOUCHPOINT_COLUMNS}
 
 
 def _staged(src: Sources) -> dict[str, DataFrame]:
@@ -79,7 +78,7 @@ def _producers(spark: SparkSession, staged: dict[str, DataFrame], table, summary
         "fact_touchpoints": lambda: star.fact_touchpoints(staged["events"]),
         "fact_conversions": lambda: star.fact_conversions(table("fact_touchpoints")),
         "fact_orders": lambda: star.fact_orders(staged["orders"], staged["payments"], staged["items"]),
-        "fact_leads": lambda: star.fact_leads(staged["leads"], staged["deals"], table("dim_channel")),
+        "fact_leads": lambda: star.fact_leads(staged["leads"], staged["deals"]),
         "attribution_last_click": lambda: at.attribution_last_click(table("fact_touchpoints")),
         "attribution_first_click": lambda: at.attribution_first_click(table("fact_touchpoints")),
         "attribution_linear": lambda: at.attribution_linear(table("fact_touchpoints")),
@@ -125,10 +124,11 @@ class BuildResult:
     quality: DataFrame | None
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, store: TableStore, build_id: str | None = None,
+def build_warehouse(spark: SparkSession, source: str | Sources, store: TableStore, build_id: str | None = None,
                     tables: list[str] | None = None, check_quality: bool = True) -> BuildResult:
     """Write the dimensions, facts and marts, then evaluate the key assertions on what was written.
 
+    ``source`` is a folder of raw tables, or sources that were loaded before.
     ``build_id`` names this build's table versions; running again with the
     same id resumes it. ``tables`` limits the run to a dependency-closed
     prefix-free subset (upstream tables must be selected or already
@@ -136,14 +136,14 @@ def build_warehouse(spark: SparkSession, source_dir: str, store: TableStore, bui
     """
     resume = build_id is not None
     build_id = build_id or new_version()
-    staged = _staged(Sources(spark, source_dir))
+    staged = _staged(source if isinstance(source, Sources) else Sources(spark, source))
     published: dict[str, Published] = {}
 
     def table(name: str) -> DataFrame:
         rec = published.get(name) or store.latest(name, build_id)
         if rec is None:
             raise RuntimeError(f"{name} must be built before the tables that read it")
-        return read_table(spark, rec.path, COLUMN_ORDER.get(name))
+        return read_table(spark, rec)
 
     shared: dict[str, DataFrame] = {}
 

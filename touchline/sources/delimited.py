@@ -19,6 +19,8 @@ MISSING_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None"]
 CLICKSTREAM_PATTERNS = ["*.tsv.gz", "*.tsv", "*.csv.gz", "*.csv"]
 # A whole number, optionally signed.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A number with a decimal point or an exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(?=[eE]))([eE][+-]?[0-9]+)?$"
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -29,15 +31,16 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         return []
 
 
-def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = ",") -> DataFrame:
+def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Read delimited text with a header as strings: headers normalised, missing tokens to NULL.
 
-    Quoted fields may hold separators, doubled quotes and line breaks.
-    Values are otherwise kept exactly (no trimming).
+    Quoted fields may hold separators and doubled quotes, and line breaks if
+    ``multi_line`` says so; a file is then read by one task, while otherwise a
+    large one is split. Values are otherwise kept exactly (no trimming).
     """
     df = (
         spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-        .option("multiLine", True).option("inferSchema", False).option("mode", "FAILFAST")
+        .option("multiLine", multi_line).option("inferSchema", False).option("mode", "FAILFAST")
         .csv(paths)
     )
     df = normalize_headers(df)
@@ -49,6 +52,11 @@ def _is_integer(c: Column) -> Column:
     return c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
 
 
+def _is_number(c: Column) -> Column:
+    """Plain numbers only: codes such as ``10D`` and whole numbers beyond bigint would lose characters."""
+    return c.rlike(DECIMAL_TEXT) | _is_integer(c)
+
+
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast each text column to bigint if every non-NULL value is a whole number, double if every
     one is a number, else leave it text. Decided from all rows in one aggregate pass."""
@@ -56,7 +64,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     for i, c in enumerate(df.columns):
         col = F.col(c)
         flags.append(F.bool_and(col.isNull() | _is_integer(col)).alias(f"i{i}"))
-        flags.append(F.bool_and(col.isNull() | col.try_cast("double").isNotNull()).alias(f"d{i}"))
+        flags.append(F.bool_and(col.isNull() | _is_number(col)).alias(f"d{i}"))
     row = df.agg(*flags).first()
     out = []
     for i, c in enumerate(df.columns):
@@ -69,22 +77,22 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def read_clickstream(spark: SparkSession, folder: str) -> DataFrame:
+def read_clickstream(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
     """All clickstream files of the first pattern present, tab-separated when the name says ``tsv``."""
     for pattern in CLICKSTREAM_PATTERNS:
         files = list_files(spark, folder, pattern)
         if files:
             sep = "\t" if "tsv" in pattern else ","
-            return infer_types(read_delimited(spark, files, sep))
+            return infer_types(read_delimited(spark, files, sep, multi_line))
     raise FileNotFoundError(f"no clickstream export in {folder}")
 
 
-def read_export(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_export(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """One table from its delimited export, with inferred types."""
-    return infer_types(read_delimited(spark, path, sep))
+    return infer_types(read_delimited(spark, path, sep, multi_line))
 
 
-def export_reader(spark: SparkSession, export_dir: str, clickstream: str = "ad_events"):
+def export_reader(spark: SparkSession, export_dir: str, clickstream: str = "ad_events", multi_line: bool = False):
     """A reader of one source by name from an export folder, for ``loader.load_raw``.
 
     The clickstream is read from ``<export_dir>/<clickstream>/`` by file
@@ -94,10 +102,10 @@ def export_reader(spark: SparkSession, export_dir: str, clickstream: str = "ad_e
     def read(name: str) -> DataFrame | None:
         try:
             if name == clickstream:
-                return read_clickstream(spark, f"{export_dir}/{name}")
+                return read_clickstream(spark, f"{export_dir}/{name}", multi_line)
             for path in (f"{export_dir}/{name}.csv", f"{export_dir}/{name}/*.csv"):
                 if list_files(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]):
-                    return read_export(spark, path)
+                    return read_export(spark, path, multi_line=multi_line)
             return None
         except FileNotFoundError:
             return None

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +13,8 @@ log = logging.getLogger(__name__)
 
 
 def normalize_header(name: str) -> str:
-    """Trim, lower-case and turn inner spaces into underscores."""
-    return re.sub(r" +", "_", name.strip().lower())
+    """Trim, lower-case and turn each inner space into an underscore."""
+    return name.strip().lower().replace(" ", "_")
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -15,16 +15,18 @@ it from the session: ``touchline.warehouse.dir`` if set, else a subfolder of
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 LOG_SCHEMA = ("table_name string, layer string, version string, path string, "
-              "row_count bigint, committed_at bigint")
+              "row_count bigint, committed_at bigint, table_schema string")
 
 
 def shared_root(spark: SparkSession, name: str = "touchline-warehouse") -> str:
@@ -51,12 +53,13 @@ class Published:
     version: str
     path: str
     row_count: int
+    table_schema: str
 
 
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """A published table's files; ``columns`` restores the column order of a partitioned table."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def read_table(spark: SparkSession, record: Published) -> DataFrame:
+    """A published table with the columns it was written with, even if it has no rows and so no files."""
+    schema = StructType.fromJson(json.loads(record.table_schema))
+    return spark.read.schema(schema).parquet(record.path).select(*schema.names)
 
 
 class TableStore:
@@ -67,26 +70,34 @@ class TableStore:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
 
-    def _log(self) -> DataFrame | None:
+    def _log(self, table_name: str | None) -> DataFrame | None:
+        path = f"{self.log_path}/{table_name}" if table_name else self.log_path
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return None
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    def committed(self, table_name: str | None = None, version: str | None = None, where: Column | None = None,
+                  limit: int | None = None) -> list[Published]:
+        """Commit records, newest first (a few rows of metadata, never table data).
 
-    def committed(self, table_name: str | None = None, version: str | None = None) -> list[Published]:
-        """Commit records, newest first (a few rows of metadata, never table data)."""
-        log = self._log()
+        ``where`` and ``limit`` keep a lookup in a long history small.
+        """
+        log = self._log(table_name)
         if log is None:
             return []
-        if table_name is not None:
-            log = log.where(F.col("table_name") == table_name)
         if version is not None:
             log = log.where(F.col("version") == version)
-        rows = log.orderBy(F.col("committed_at").desc()).collect()
-        return [Published(r.table_name, r.layer, r.version, r.path, r.row_count) for r in rows]
+        if where is not None:
+            log = log.where(where)
+        log = log.orderBy(F.col("committed_at").desc())
+        rows = (log.limit(limit) if limit else log).collect()
+        return [Published(r.table_name, r.layer, r.version, r.path, r.row_count, r.table_schema) for r in rows]
 
     def latest(self, table_name: str, version: str | None = None) -> Published | None:
-        records = self.committed(table_name, version)
+        records = self.committed(table_name, version, limit=1)
         return records[0] if records else None
 
     def publish(self, df: DataFrame, table_name: str, layer: str, version: str | None = None,
@@ -97,9 +108,8 @@ class TableStore:
         ``version`` name, nothing is written and that commit is returned: a
         restarted run resumes without writing a table twice. ``partition_by``
         lays the files out in folders by those columns so that readers
-        filtering on them skip the other folders; partition columns come back
-        last, so read such a table with ``read_table(spark, path, columns)``
-        to restore the original column order.
+        filtering on them skip the other folders. Each commit record has a
+        folder of its own, so jobs that commit at once don't disturb each other.
         """
         version = version or new_version()
         if reuse:
@@ -113,10 +123,10 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = int(seen.get["rows"])
-        record = Published(table_name, layer, version, path, rows)
+        record = Published(table_name, layer, version, path, rows, df.schema.json())
         self.spark.createDataFrame(
-            [(table_name, layer, version, path, rows, time.time_ns())], LOG_SCHEMA
-        ).coalesce(1).write.mode("append").partitionBy("table_name").parquet(self.log_path)
+            [(table_name, layer, version, path, rows, time.time_ns(), record.table_schema)], LOG_SCHEMA
+        ).coalesce(1).write.parquet(f"{self.log_path}/{table_name}/{uuid.uuid4().hex}")
         return record
 
     def read(self, table_name: str, version: str | None = None) -> DataFrame:
@@ -124,7 +134,7 @@ class TableStore:
         record = self.latest(table_name, version)
         if record is None:
             raise KeyError(f"no committed version of {table_name}")
-        return read_table(self.spark, record.path)
+        return read_table(self.spark, record)
 
     def read_parts(self, table_name: str, prefix: str = "") -> DataFrame | None:
         """All committed parts of an append-only table: the newest commit of every version.
@@ -133,9 +143,24 @@ class TableStore:
         so the table is the union of its batches, each counted once.
         """
         latest: dict[str, Published] = {}
-        for rec in self.committed(table_name):
-            if rec.version.startswith(prefix) and rec.version not in latest:
+        for rec in self.committed(table_name, where=F.col("version").startswith(prefix)):
+            if rec.version not in latest:
                 latest[rec.version] = rec
         if not latest:
             return None
         return self.spark.read.parquet(*[rec.path for rec in latest.values()])
+
+    def register_tables(self) -> list[str]:
+        """Make the newest version of every table readable in SQL as ``layer.table``; returns those names.
+
+        Call it again after a build to point the same names at the new versions.
+        """
+        newest: dict[str, Published] = {}
+        for record in self.committed():
+            newest.setdefault(f"{record.layer}.{record.table_name}", record)
+        for name, record in newest.items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{record.layer}`")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the catalog's entry only: the files are the store's
+            schema = StructType.fromJson(json.loads(record.table_schema))
+            self.spark.catalog.createTable(name, path=record.path, source="parquet", schema=schema)
+        return sorted(newest)

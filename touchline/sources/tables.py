@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
+from touchline.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -54,3 +55,19 @@ class Sources:
     @property
     def clickstream(self) -> DataFrame:
         return self[schemas.CLICKSTREAM]
+
+
+class LandedSources(Sources):
+    """The raw tables as they were last loaded into a store."""
+
+    def __init__(self, store: TableStore):
+        super().__init__(store.spark, store.root)
+        self.store = store
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = self.store.read(name)
+        return self._cache[name]
+
+    def get(self, name: str) -> DataFrame | None:
+        return self[name] if self.store.latest(name) else None
