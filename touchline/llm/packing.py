@@ -40,18 +40,19 @@ def pack(documents: DataFrame, tokenizer_file: str, longest: int = 1024, end_id:
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer_file).encode
+        words = encoder(tokenizer_file)
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[first:first + TEXTS_AT_ONCE]
                 rows = []
-                for doc_id, ids in zip(part["doc_id"], encode([text or "" for text in part["text"]]), strict=True):
+                for doc_id, ids in zip(part["doc_id"], words.encode([text or "" for text in part["text"]]), strict=True):
                     ids += end
                     start, tokens = 0, len(ids) // 4
                     for length in piece_lengths(tokens, longest):
                         rows.append((doc_id, start, length, tokens, ids[4 * start:4 * (start + length)]))
                         start += length
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+        words.forget()
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     return (

@@ -180,16 +180,17 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, part, writer, path = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), None, ""
+        words, part, writer, path = encoder(tokenizer_file), TaskContext.get().partitionId(), None, ""
         for batch in batches:
             for first in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.iloc[first:first + TEXTS_AT_ONCE]
                 if writer is None:
                     path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
                     writer = TokenFileWriter(_open(path, "w"))
-                ids = encode([text or "" for text in rows["text"]])
+                ids = words.encode([text or "" for text in rows["text"]])
                 for doc_id, missing, own in zip(rows["doc_id"], rows["missing"], ids, strict=True):
                     writer.add(None if missing else int(doc_id), own + end)
+        words.forget()
         if writer is not None:
             writer.close()
             yield pd.DataFrame({"part": [part], "file": [path], "n_ids": [writer.total]})

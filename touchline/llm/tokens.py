@@ -54,6 +54,10 @@ class WordwiseEncoder:
             start += len(own)
         return out
 
+    def forget(self) -> None:
+        """Free the kept words; a worker process outlives its task and may go on to other work."""
+        self.ids, self.older = {}, {}
+
     def _add(self, words: set[str]) -> None:
         """Keep the ids of new words; one that only adds a comma or full stop reuses the shorter word's."""
         known, older, new, ended = self.ids, self.older, set(), []
