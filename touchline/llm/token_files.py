@@ -60,8 +60,9 @@ def _pack_equal(blocks: np.ndarray) -> list[bytes]:
     for width in np.unique(widths):
         rows = np.flatnonzero(widths == width)
         if width:
-            bits = over[rows, :, None] >> np.arange(width, dtype=np.uint32) & 1
-            data = np.packbits(bits.astype(np.uint8).reshape(len(rows), -1), axis=1, bitorder="little")
+            own = np.ascontiguousarray(over[rows], "<u4").view(np.uint8)
+            bits = np.unpackbits(own, axis=1, bitorder="little").reshape(len(rows), -1, 32)[:, :, :width]
+            data = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
         else:
             data = np.empty((len(rows), 0), np.uint8)
         packed.update(zip(rows.tolist(), map(bytes, data), strict=True))
@@ -79,8 +80,10 @@ def unpack_block(data: bytes, start: int, length: int) -> np.ndarray:
     start += HEAD.size
     size = (length * width + 7) // 8
     if width:
-        bits = np.unpackbits(np.frombuffer(data, np.uint8, size, start), count=length * width, bitorder="little")
-        over = bits.reshape(length, width).astype(np.uint32) @ (np.uint32(1) << np.arange(width, dtype=np.uint32))
+        packed = np.unpackbits(np.frombuffer(data, np.uint8, size, start), count=length * width, bitorder="little")
+        bits = np.zeros((length, 32), np.uint8)
+        bits[:, :width] = packed.reshape(length, width)
+        over = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel().astype(np.uint32)
     else:
         over = np.zeros(length, np.uint32)
     if exceptions:

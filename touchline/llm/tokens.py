@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -21,6 +21,8 @@ LETTER = re.compile("[A-Za-z]")
 
 #: Words kept per worker, about 0.2 kB each.
 CACHED_WORDS = 600_000
+#: Of those, the words kept between tasks.
+KEPT_WORDS = 100_000
 
 
 class WordwiseEncoder:
@@ -55,8 +57,11 @@ class WordwiseEncoder:
         return out
 
     def forget(self) -> None:
-        """Free the kept words; a worker process outlives its task and may go on to other work."""
-        self.ids, self.older = {}, {}
+        """Free most kept words; a worker process outlives its task and may go on to other work.
+
+        The words met first stay, as the common ones are among them.
+        """
+        self.ids, self.older = dict(islice(chain(self.older.items(), self.ids.items()), KEPT_WORDS)), {}
 
     def _add(self, words: set[str]) -> None:
         """Keep the ids of new words; one that only adds a comma or full stop reuses the shorter word's."""
