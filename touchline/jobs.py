@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import attribution as at
-from touchline.operators import journeys, profiling, quality, roi, staging, star
-from touchline.operators.acquisition import customer_acquisition_cost as _cac
+from touchline.operators import acquisition, audiences, journeys, paths, profiling, quality, roi, staging, star
 from touchline.plans import build as _build
 from touchline.sources import loader
 from touchline.sources.store import TableStore, read_table, shared_root
@@ -257,7 +256,43 @@ def monthly_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_acquisition_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Marketing spend per customer won, per channel, where the spend is known."""
     src = Sources(spark, source_dir)
-    return _cac(_touchpoints(src), _fact_leads(src), _channels(src))
+    booked = src.get(schemas.SPEND)
+    spend = None if booked is None else acquisition.stage_spend(booked)
+    return acquisition.customer_acquisition_cost(_touchpoints(src), _fact_leads(src), _channels(src), spend)
+
+
+def channel_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marketing spend and sales of won sellers per channel and month, with running totals."""
+    src = Sources(spark, source_dir)
+    return acquisition.channel_payback(acquisition.stage_spend(src[schemas.SPEND]), _fact_leads(src), _fact_orders(src),
+                                       staging.stage_items(src[schemas.ITEMS]))
+
+
+def campaign_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of campaigns that reach the same people, with the shared users' part of the smaller audience."""
+    return audiences.campaign_audience_overlap(_touchpoints(Sources(spark, source_dir)))
+
+
+def frequency_cap_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each cap on displays per user would save in spend and lose in last clicks, per campaign."""
+    return audiences.frequency_cap_effect(staging.stage_events(Sources(spark, source_dir).clickstream))
+
+
+def markov_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Campaigns credited by the conversions that would be lost without them."""
+    return paths.markov_attribution(_touchpoints(Sources(spark, source_dir)))
+
+
+def stitch_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write journeys built from the bare clicks and conversions as touchpoints for the attribution models; return them."""
+    events = staging.stage_events(Sources(spark, source_dir).clickstream)
+    clicks = events.where(F.col("is_click") == 1)
+    conversions = events.where("conversion_id IS NOT NULL").groupBy("user_id", "conversion_id").agg(
+        F.max("conversion_timestamp_rel").alias("conversion_timestamp_rel"))
+    stitched = paths.stitch_journeys(clicks, conversions)
+    store = TableStore(spark, shared_root(spark))
+    record = store.publish(stitched.withColumn("is_conversion_journey", F.lit(1)), "stitched_touchpoints", "fact")
+    return read_table(spark, record).drop("is_conversion_journey")
 
 
 # --- quality -----------------------------------------------------------------------------------

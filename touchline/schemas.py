@@ -29,6 +29,8 @@ PAYMENTS = "order_payments"
 ITEMS = "order_items"
 BUYERS = "buyers"
 SELLERS = "sellers"
+# Booked marketing costs of the lead channels; read by the cost reports only.
+SPEND = "channel_spend"
 
 # Every source the loader lands.
 ALL_SOURCES = [CLICKSTREAM, LEADS, DEALS, ORDERS, PAYMENTS, ITEMS, BUYERS, SELLERS]
