@@ -111,3 +111,12 @@ def test_tables_by_name_follow_a_rebuild(spark, scratch):
         store.publish(spark.range(rows).selectExpr("id", "id % 2 AS part"), "named", "marts_test", partition_by=["part"])
         assert store.register_tables() == ["marts_test.named"]
         assert spark.sql("SELECT count(DISTINCT id, part) FROM marts_test.named").first()[0] == rows
+
+
+def test_landed_codes_keep_their_zeros(spark, scratch):
+    folder = f"{scratch}/exports"
+    os.makedirs(folder)
+    with open(f"{folder}/mql_leads.csv", "w") as fh:  # made-up ids
+        fh.write('mql_id,origin,size\n007,"",0\n12,email,10\n')
+    rows = delimited.export_reader(spark, folder)("mql_leads").collect()
+    assert [tuple(r) for r in rows] == [("007", None, 0), ("12", "email", 10)]

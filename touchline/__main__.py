@@ -5,10 +5,12 @@
     python -m touchline build --source /data/raw --warehouse /shared/wh --build-id 2024-06-01
     python -m touchline load --exports /data/exports --warehouse /shared/wh
     python -m touchline build --warehouse /shared/wh
+    python -m touchline load-and-build --exports /data/exports --warehouse /shared/wh
 
 ``load`` lands delimited text exports as raw tables in the warehouse, and
-``build`` without ``--source`` builds from what was loaded last. A build
-whose key assertions do not all pass ends with status 1.
+``build`` without ``--source`` builds from what was loaded last;
+``load-and-build`` does both. A build whose key assertions do not all pass
+ends with status 1.
 
 On a cluster, ship the package (``--py-files``) and submit this file with
 the same arguments: ``spark-submit ... touchline/__main__.py run ...``.
@@ -26,7 +28,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from touchline import jobs, schemas
-from touchline.plans.build import build_warehouse
+from touchline.plans.build import build_warehouse, load_and_build
 from touchline.sources.delimited import export_reader
 from touchline.sources.loader import load_raw
 from touchline.sources.store import TableStore
@@ -51,10 +53,13 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--source", help="folder of raw tables (else those loaded into the warehouse)")
     build.add_argument("--warehouse", required=True, help="shared folder for the versioned tables")
     build.add_argument("--build-id", help="name of this build; reuse it to resume a stopped build")
-    load = sub.add_parser("load", help="land delimited text exports as raw tables")
-    load.add_argument("--exports", required=True, help="folder holding <table>.csv files or folders, and the clickstream's folder")
-    load.add_argument("--warehouse", required=True)
-    load.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+    for name, purpose in (("load", "land delimited text exports as raw tables"),
+                          ("load-and-build", "land delimited text exports and build from them")):
+        load = sub.add_parser(name, help=purpose)
+        load.add_argument("--exports", required=True,
+                          help="folder holding <table>.csv files or folders, and the clickstream's folder")
+        load.add_argument("--warehouse", required=True)
+        load.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -75,6 +80,10 @@ def main(argv: list[str] | None = None) -> int:
         reader = export_reader(spark, args.exports, multi_line=args.multi_line)
         load_raw(spark, args.exports, schemas.ALL_SOURCES, store, reader=reader).show(truncate=False)
         return 0
+    if args.command == "load-and-build":
+        report = load_and_build(spark, args.exports, store, args.multi_line)
+        report.show(truncate=False)
+        return int(not report.where("failed_assertions > 0").isEmpty())
     result = build_warehouse(spark, args.source or LandedSources(store), store, build_id=args.build_id)
     result.report.show(truncate=False)
     if result.quality is not None:

@@ -13,12 +13,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import attribution as at
 from touchline.operators import quality, roi, staging, star
+from touchline.sources.delimited import export_reader
+from touchline.sources.loader import load_raw
 from touchline.sources.store import Published, TableStore, new_version, read_table
-from touchline.sources.tables import Sources
+from touchline.sources.tables import LandedSources, Sources
 
 DIMENSION, FACT, MART = "dimension", "fact", "mart"
 
@@ -168,5 +171,20 @@ def build_warehouse(spark: SparkSession, source: str | Sources, store: TableStor
     checks = None
     if check_quality and tables is None:
         checks = quality.quality_report({name: table(name) for name in published})
-        store.publish(checks, "quality_report", "quality", version=build_id, reuse=resume)
+        checks = read_table(spark, store.publish(checks, "quality_report", "quality", version=build_id, reuse=resume))
     return BuildResult(build_id, published, report, checks)
+
+
+def load_and_build(spark: SparkSession, exports: str, store: TableStore, multi_line: bool = False) -> DataFrame:
+    """Land delimited text exports as raw tables, build from those, and check what was written.
+
+    Returns each built table's rows, key assertions and failed assertions.
+    """
+    load_raw(spark, exports, schemas.ALL_SOURCES, store, reader=export_reader(spark, exports, multi_line=multi_line))
+    result = build_warehouse(spark, LandedSources(store), store)
+    checks = result.quality.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("assertions"), F.count_if(~F.col("passed")).alias("failed_assertions"))
+    none = F.lit(0).cast("bigint")
+    return result.report.join(checks, "table_name", "left").select(
+        "table_name", "layer", "row_count", F.coalesce("assertions", none).alias("assertions"),
+        F.coalesce("failed_assertions", none).alias("failed_assertions"))

@@ -21,6 +21,8 @@ CLICKSTREAM_PATTERNS = ["*.tsv.gz", "*.tsv", "*.csv.gz", "*.csv"]
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # A number with a decimal point or an exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(?=[eE]))([eE][+-]?[0-9]+)?$"
+# Digits padded with zeros, as in codes and ids.
+PADDED_TEXT = r"^[+-]?0[0-9]"
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -44,7 +46,7 @@ def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = ",",
         .csv(paths)
     )
     df = normalize_headers(df)
-    return df.select(*[F.when(F.col(c).isin(MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
+    return df.select(*[F.when(F.col(c).isin("", *MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
                        for c in df.columns])
 
 
@@ -57,14 +59,17 @@ def _is_number(c: Column) -> Column:
     return c.rlike(DECIMAL_TEXT) | _is_integer(c)
 
 
-def infer_types(df: DataFrame) -> DataFrame:
+def infer_types(df: DataFrame, keep_zeros: bool = False) -> DataFrame:
     """Cast each text column to bigint if every non-NULL value is a whole number, double if every
-    one is a number, else leave it text. Decided from all rows in one aggregate pass."""
+    one is a number, else leave it text. Decided from all rows in one aggregate pass.
+
+    With ``keep_zeros`` a column with zero-padded digits stays text, as a number would lose them."""
     flags = []
     for i, c in enumerate(df.columns):
         col = F.col(c)
-        flags.append(F.bool_and(col.isNull() | _is_integer(col)).alias(f"i{i}"))
-        flags.append(F.bool_and(col.isNull() | _is_number(col)).alias(f"d{i}"))
+        plain = ~col.rlike(PADDED_TEXT) if keep_zeros else F.lit(True)
+        flags.append(F.bool_and(col.isNull() | _is_integer(col) & plain).alias(f"i{i}"))
+        flags.append(F.bool_and(col.isNull() | _is_number(col) & plain).alias(f"d{i}"))
     row = df.agg(*flags).first()
     out = []
     for i, c in enumerate(df.columns):
@@ -77,19 +82,20 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def read_clickstream(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
+def read_clickstream(spark: SparkSession, folder: str, multi_line: bool = False, keep_zeros: bool = False) -> DataFrame:
     """All clickstream files of the first pattern present, tab-separated when the name says ``tsv``."""
     for pattern in CLICKSTREAM_PATTERNS:
         files = list_files(spark, folder, pattern)
         if files:
             sep = "\t" if "tsv" in pattern else ","
-            return infer_types(read_delimited(spark, files, sep, multi_line))
+            return infer_types(read_delimited(spark, files, sep, multi_line), keep_zeros)
     raise FileNotFoundError(f"no clickstream export in {folder}")
 
 
-def read_export(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False,
+                keep_zeros: bool = False) -> DataFrame:
     """One table from its delimited export, with inferred types."""
-    return infer_types(read_delimited(spark, path, sep, multi_line))
+    return infer_types(read_delimited(spark, path, sep, multi_line), keep_zeros)
 
 
 def export_reader(spark: SparkSession, export_dir: str, clickstream: str = "ad_events", multi_line: bool = False):
@@ -98,14 +104,15 @@ def export_reader(spark: SparkSession, export_dir: str, clickstream: str = "ad_e
     The clickstream is read from ``<export_dir>/<clickstream>/`` by file
     priority; any other table from ``<export_dir>/<name>.csv`` (or a folder
     of that name holding CSV files). A source with no export gives None.
+    Zero-padded ids and codes stay text.
     """
     def read(name: str) -> DataFrame | None:
         try:
             if name == clickstream:
-                return read_clickstream(spark, f"{export_dir}/{name}", multi_line)
+                return read_clickstream(spark, f"{export_dir}/{name}", multi_line, keep_zeros=True)
             for path in (f"{export_dir}/{name}.csv", f"{export_dir}/{name}/*.csv"):
                 if list_files(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]):
-                    return read_export(spark, path, multi_line=multi_line)
+                    return read_export(spark, path, multi_line=multi_line, keep_zeros=True)
             return None
         except FileNotFoundError:
             return None
