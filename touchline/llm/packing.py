@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
+from touchline.llm.batches import TEXTS_AT_ONCE
 from touchline.llm.tokens import encoder
 
-#: Texts encoded at once, to bound a worker's memory.
-TEXTS_AT_ONCE = 256
-
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Lengths, longest first, whose sum is ``tokens``: full pieces, then one per binary digit of the rest."""
@@ -38,12 +37,14 @@ def pack(documents: DataFrame, tokenizer_file: str, longest: int = 1024, end_id:
     if longest < 1 or longest & (longest - 1):
         raise ValueError(f"the longest piece must be a power of two, not {longest}")
     end = end_id.to_bytes(4, "little")
+    names = ["doc_id", "start", "length", "doc_tokens", "ids"]
+    types = [to_arrow_type(documents.schema["doc_id"].dataType), *[pa.int64()] * 3, pa.binary()]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer_file)
         for batch in batches:
-            for first in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[first:first + TEXTS_AT_ONCE]
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE).to_pydict()
                 rows = []
                 for doc_id, ids in zip(part["doc_id"], words.encode([text or "" for text in part["text"]]), strict=True):
                     ids += end
@@ -51,12 +52,14 @@ def pack(documents: DataFrame, tokenizer_file: str, longest: int = 1024, end_id:
                     for length in piece_lengths(tokens, longest):
                         rows.append((doc_id, start, length, tokens, ids[4 * start:4 * (start + length)]))
                         start += length
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "ids"])
+                columns = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
         words.forget()
+        pa.default_memory_pool().release_unused()
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     return (
         documents.select("doc_id", "text")
-        .mapInPandas(cut, f"doc_id {doc_id}, start long, length long, doc_tokens long, ids binary")
+        .mapInArrow(cut, f"doc_id {doc_id}, start long, length long, doc_tokens long, ids binary")
         .withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     )

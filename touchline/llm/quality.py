@@ -14,9 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import text_function
+
 STATISTICS = ("words", "word_length", "distinct_words", "repeated_words", "upper_case", "digits", "punctuation",
               "symbols", "other_bytes", "distinct_lines")
 
@@ -61,12 +64,7 @@ def text_statistics(text: str | None) -> list[float]:
 def statistics_of(text: Column | str) -> Column:
     """The statistics of a text column as ``array<double>``."""
 
-    @F.pandas_udf("array<double>")
-    def compute(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([text_statistics(text) for text in batch], dtype=object)
-
-    return compute(text)
+    return text_function(lambda texts: [text_statistics(text) for text in texts], "array<double>", pa.list_(pa.float64()))(text)
 
 
 @dataclass(frozen=True)

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import text_function
+
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
 
@@ -76,13 +77,10 @@ def _mixed(text: str) -> bool:
 def secrets_in(text: Column | str, ranks_file: str) -> Column:
     """Every secret of a text column as ``array<string>`` of ``kind:start:end`` (code points, end exclusive)."""
 
-    @F.pandas_udf("array<string>")
-    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([[f"{kind}:{start}:{end}" for start, end, kind in find_secrets(text, ranks_file)]
-                             for text in batch], dtype=object)
+    def find(texts: list[str | None]) -> list[list[str]]:
+        return [[f"{kind}:{start}:{end}" for start, end, kind in find_secrets(text, ranks_file)] for text in texts]
 
-    return find(text)
+    return text_function(find, "array<string>", pa.list_(pa.string()))(text)
 
 
 def mask_secrets(text: Column | str, ranks_file: str, mask: str = "[secret]") -> Column:
@@ -96,9 +94,4 @@ def mask_secrets(text: Column | str, ranks_file: str, mask: str = "[secret]") ->
             last = max(last, end)
         return "".join([*parts, text[last:]]) if parts else text
 
-    @F.pandas_udf("string")
-    def replace(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([masked(text) for text in batch], dtype=object)
-
-    return replace(text)
+    return text_function(lambda texts: [masked(text) for text in texts], "string", pa.string())(text)

@@ -17,9 +17,11 @@ from itertools import chain, combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import text_function
 from touchline.llm.components import connected_components
 
 #: The fuzzy keys meet all pairs up to this many differing bits.
@@ -82,12 +84,7 @@ def fingerprints(texts: list[str | None], shingle: int) -> np.ndarray:
 def fingerprint(text: Column | str, shingle: int = 3) -> Column:
     """The SimHash of a text column as ``bigint`` (the 64 bits, signed)."""
 
-    @F.pandas_udf("bigint")
-    def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(fingerprints(list(batch), shingle).view(np.int64))
-
-    return compute(text)
+    return text_function(lambda texts: fingerprints(texts, shingle).view(np.int64), "bigint", pa.int64())(text)
 
 
 @lru_cache(maxsize=1)
