@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import packing, quality, secrets, simhash
+from touchline.llm.batches import bound_batches
 from touchline.llm.queries import GOOD_FROM, quality_model, vocabulary
 from touchline.sources.store import shared_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents whose quality score is not below the bound; the score is learned from the labelled ones among them."""
+    bound_batches(spark)
     model = quality_model(docs.select("doc_id", quality.statistics_of("text").alias("statistics")),
                           spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return docs.where(quality.score_of(model, quality.statistics_of("text")) >= GOOD_FROM)
+    return docs.where(quality.score_texts(model, "text") >= GOOD_FROM)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -29,6 +31,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
     Repeated rows of an id are near duplicates too. Documents without an id can't be grouped and stay.
     """
+    bound_batches(spark)
     grouped = simhash.near_duplicates(docs, shingle=3, distance=2)
     others = grouped.where("doc_id != component_id").select("doc_id").distinct()
     identified = docs.where("doc_id is not null").join(others, "doc_id", "left_anti")
@@ -37,6 +40,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with a mask in place of every secret."""
+    bound_batches(spark)
     masked = docs.withColumn("text", secrets.mask_secrets("text", vocabulary("byte_bpe_50k.tiktoken")))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -45,6 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents' token ids in sequences of at most 1024 without padding."""
+    bound_batches(spark)
     return packing.pack(docs, vocabulary("byte_bpe_50k.json"), longest=1024)
 
 

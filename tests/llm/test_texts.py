@@ -108,6 +108,7 @@ def test_quality_scores_unseen_texts(spark):
     table = table.withColumn("statistics", quality.statistics_of("text"))
     model = quality.fit(table.where("doc_id % 2 = 0"), "statistics", "label")
     rows = table.select("label", quality.score_of(model, "statistics").alias("score")).collect()
+    assert not table.where(quality.score_texts(model, "text") != quality.score_of(model, "statistics")).count()
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([(row.score >= 0.3) == row.label for row in rows if row.label is not None]) > 0.98
     untrained = quality.fit(table.where("false"), "statistics", "label")

@@ -1,7 +1,7 @@
 """Functions of whole texts over Arrow batches.
 
-A batch may hold tens of megabytes of text. Only a few texts at a time become Python objects, which
-bounds a worker's memory.
+Texts differ a lot in length, so batches are bounded by their bytes, and only a few texts at a time
+become Python objects. Both bound the memory of an executor and its workers.
 """
 
 from __future__ import annotations
@@ -9,10 +9,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 TEXTS_AT_ONCE = 256
 
+#: Spark's own bound is 64 MB, which an executor holds several times for each running task.
+BATCH_BYTES = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to this session's Python workers in small batches, unless the session sets a bound itself."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
 
 def text_function(compute: Callable[[list[str | None]], list], returns: str, result: pa.DataType):
     """A column function that gives ``compute`` the texts of a column in small lists.

@@ -143,6 +143,15 @@ def score_of(model: QuadraticDiscriminant, statistics: Column | str) -> Column:
     return compute(statistics)
 
 
+def score_texts(model: QuadraticDiscriminant, text: Column | str) -> Column:
+    """The model's score (0 to 1) of a text column, for texts whose statistics are not needed otherwise."""
+
+    def compute(texts: list[str | None]) -> list[float]:
+        return model.score(np.array([text_statistics(text) for text in texts]))
+
+    return text_function(compute, "double", pa.float64())(text)
+
+
 def agreed_labels(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
     """One row per document: its label, where all its label rows agree on 0 or 1."""
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import html_text, neighbours, packing, pieces, quality, secrets, simhash, sketches, token_files, url_filter
+from touchline.llm.batches import bound_batches
 from touchline.sources.store import shared_root
 
 #: Documents that score lower count as bad.
@@ -28,6 +29,7 @@ def vocabulary(name: str) -> str:
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 

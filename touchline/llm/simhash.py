@@ -133,6 +133,7 @@ def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place, key, own = fuzzy_keys(batch["fingerprint"].to_numpy())
         yield pd.DataFrame({"key": key, "own": own, "fingerprint": batch["fingerprint"].to_numpy()[place],
                             "node": batch["node"].to_numpy()[place]})
+    codeword_indices.cache_clear()  # the worker goes on to other tasks; the table is quick to make
 
 
 def links(nodes: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
