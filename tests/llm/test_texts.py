@@ -122,6 +122,8 @@ def test_labels_count_only_where_they_agree(spark):
 
 #: Credentials made up for the test.
 RANDOM_KEY = "q7Zp2Kx9Lm4Tv8Rb3Nw6Yc1D"
+LETTERS_KEY, ONE_DIGIT_KEY = "kJhGvDsXqWeRtYuIoPzBcVfN", "kJhGvDsXqWe7tYuIoPzBcVfN"
+ACCESS_SECRET = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
 
 
 @pytest.mark.parametrize(("text", "expected"), [
@@ -133,7 +135,14 @@ RANDOM_KEY = "q7Zp2Kx9Lm4Tv8Rb3Nw6Yc1D"
     ("0" * 24, [(0, 24, "hex")]),
     ("token=" + "0a" * 12, [(0, 30, "assign"), (6, 30, "hex")]),
     (f"key {RANDOM_KEY} end", [(4, 28, "random")]),
+    (f"key {LETTERS_KEY} end", [(4, 28, "random")]),
+    (f"key {ONE_DIGIT_KEY} end", [(4, 28, "random")]),
+    (f"{ACCESS_SECRET}.", [(0, 40, "random")]),
+    (f"AWS_SECRET_ACCESS_KEY={ACCESS_SECRET}", [(0, 62, "random")]),
+    (f"20240131-{RANDOM_KEY}", [(0, 33, "random")]),
     (f"sha256: {RANDOM_KEY}", []),
+    ("at 2024-01-31T10-30-00Z in home/user/documents/projects/report, docs/getting-started/installation-guide", []),
+    ("Donaudampfschifffahrtsgesellschaft, anticonstitutionnellement, getElementsByClassNameAndTagName " + "-" * 40, []),
     ("123E4567-E89B-12D3-A456-426614174000", []),
     ("a perfectly-ordinary-long-compound-word of 2024", []),
     (None, []), ("", []),

@@ -31,7 +31,7 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 #: Random-looking strings that are no secrets: UUIDs, labelled or subresource digests, time stamps.
 IDENTIFIER = re.compile(
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|(md5|sha-?(1|224|256|384|512))[-_=]|\d{4}-?\d\d-?\d\d[T_-]?\d*", re.IGNORECASE)
+    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|(md5|sha-?(1|224|256|384|512))[-_=]|(19|20)\d\d-?[01]\d-?[0-3]\d[T_-]?[\d-]*Z?$", re.IGNORECASE)
 DIGEST_LABEL = re.compile(r"(md5|sha-?(1|224|256|384|512)|digest|checksum|commit|etag)[\"']?\s*[:=]?\s*[\"']?$", re.IGNORECASE)
 
 #: Split rule of the rank files.
@@ -62,18 +62,13 @@ def find_secrets(text: str | None, ranks_file: str, chars_per_token: float = CHA
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if (_mixed(m[0]) and not any(start < m.end() and m.start() < end for start, end, _ in found)
+        if (not any(start < m.end() and m.start() < end for start, end, _ in found)
                 and not IDENTIFIER.match(m[0]) and not DIGEST_LABEL.search(text, max(0, m.start() - 24), m.start())
                 and len(m[0]) < chars_per_token * len(_encoding(ranks_file).encode_ordinary(m[0]))):
             found.append((m.start(), m.end(), "random"))
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def _mixed(text: str) -> bool:
-    """Whether letters and digits alternate, as in keys; words, numbers and ``word-2`` are left out."""
-    return sum(a.isdigit() != b.isdigit() for a, b in zip(text, text[1:], strict=False)) >= 3
-
-
 def secrets_in(text: Column | str, ranks_file: str) -> Column:
     """Every secret of a text column as ``array<string>`` of ``kind:start:end`` (code points, end exclusive)."""
 
