@@ -166,6 +166,9 @@ LONG = "This paragraph has quite enough words in it to make the sum of text surg
     (f"<div class='cookie-notice'>We use cookies</div><h1>T</h1><p>{LONG}</p><p>End.</p><div>Imprint</div>", f"T {LONG} End."),
     (f"<main><p>{LONG}</p><section id=comments><p>{LONG}</p></section></main>", LONG),
     (f"<script>var a = '<p>no</p>'</script><form><p>{LONG}</form><p>a <b>b</b>\n c</p>", "a b c"),
+    (f"<main><div class=post><h1>T</h1><p>{LONG}</p><p>End</p></div><div class=cards><article>Teaser</article><article>Two.</article></div></main>", f"T {LONG} End"),
+    (f"<div><p>{LONG}</p><p>End.</p></div><article>Teaser.</article>", f"{LONG} End."),
+    (f"<p>{LONG}</p><article><h1>T</h1><p>{LONG}</p><p>{LONG}</p><p>End</p></article><p>Imprint.</p>", f"T {LONG} {LONG} End"),
     ("<div class=ad>never closed <p>kept", "never closed kept"),
     ("1 < 2", "1 < 2"), ("<p></p>", ""), ("", ""), (None, ""), ("<!-- open", ""),
 ])

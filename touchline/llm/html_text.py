@@ -127,17 +127,22 @@ def surge_and_dive(lengths: list[int]) -> tuple[int, int]:
 def main_text(html: str | None) -> str:
     """The article of a whole page: its blocks in page order, joined by one space; empty if there is none.
 
-    Where a page marks its article (or else its main part), each line in it counts as a surge and those
-    outside as empty. Elsewhere, short sentences after the last dive still belong to the text.
+    Surge and dive are found in the lengths of all lines. ``<article>``, or else ``<main>``, is a hint: if
+    it holds at least half of the text found, what lies outside is left out, and short lines in it beside the
+    text belong to it. Elsewhere, short sentences after the last dive do.
     Character references are decoded and white space inside a block becomes one space.
     """
     lines = lines_of(html or "")
-    marked = max((mark for _, mark in lines), default=0)
-    first, last = surge_and_dive([
-        len(text) if not marked else max(SURGE, len(text)) if mark == marked else 0 for text, mark in lines])
-    while not marked and last < len(lines) and lines[last][0][-1] in ".!?\u2026\u201d\"":
+    first, last = surge_and_dive([len(text) for text, _ in lines])
+    held = [sum(len(text) for text, mark in lines[first:last] if mark >= least) for least in range(3)]
+    hint = max(mark for mark in range(3) if 2 * held[mark] >= held[0])
+    if hint:
+        first, last = surge_and_dive([len(text) if mark >= hint else 0 for text, mark in lines])
+    while hint and first and lines[first - 1][1] == hint:
+        first -= 1
+    while last < len(lines) and lines[last][1] == hint and (hint or lines[last][0][-1] in ".!?\u2026\u201d\""):
         last += 1
-    return " ".join(text for text, mark in lines[first:last] if mark == marked)
+    return " ".join(text for text, mark in lines[first:last] if mark >= hint)
 
 
 def extract_text(html: Column | str) -> Column:
