@@ -121,6 +121,20 @@ def test_nearest_neighbours_against_all_pairs(spark):
     assert neighbours.nearest_neighbours(table.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_nearest_among_near_copies(spark):
+    pick = np.random.default_rng(2)
+    rows = pick.normal(size=(4000, 64))
+    rows[:3000] = rows[0] + pick.normal(size=(3000, 64)) * np.repeat([0.01, 0.001], 1500)[:, None]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=5).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    for group in (range(0, 1500, 50), range(1500, 3000, 50), range(3000, 4000, 50)):
+        hits = [len(found[query] & set(np.argsort(-(unit @ unit[query]))[:6].tolist()) - {query}) for query in group]
+        assert sum(hits) >= 0.95 * 5 * len(hits), (group, sum(hits) / 5 / len(hits))
+
+
 def test_pipeline_drops_bad_texts_and_copies(spark, tmp_path):
     good = [words(i, 60 + i) for i in range(60)]
     bad = [words(i, 60 + i, "###").upper() for i in range(100, 140)]

@@ -11,7 +11,7 @@ sent once, and there numpy compares them. Copies of one vector are a single node
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,14 +38,18 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def _unit(batch: pd.Series) -> np.ndarray:
+def _unit(batch: Iterable) -> np.ndarray:
     rows = np.array([np.asarray(row, np.float64) for row in batch])
     rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _prepared(nodes: DataFrame, orders: int) -> DataFrame:
-    """Nodes with their unit vectors (half precision, to travel light) and a place in each random order."""
+    """Nodes with their unit vectors (single precision, to travel light) and a place in each random order.
+
+    A place is given by the sides of random hyperplanes, then by the distance from one more, which spreads
+    vectors so near to each other that no hyperplane parts them.
+    """
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -53,17 +57,23 @@ def _prepared(nodes: DataFrame, orders: int) -> DataFrame:
                 rows = _unit(batch["embedding"])
                 places = {}
                 for k in range(orders):
-                    planes = np.random.default_rng(k).normal(size=(rows.shape[1], 62))
-                    places[f"place{k}"] = (rows @ planes > 0).astype(np.int64) @ (1 << np.arange(61, -1, -1))
-                yield pd.DataFrame({"node": batch["node"], "vector": [row.tobytes() for row in rows.astype(np.float16)], **places})
+                    planes = np.random.default_rng(k).normal(size=(rows.shape[1], 31))
+                    sides = (rows @ planes[:, 1:] > 0).astype(np.int64) @ (1 << np.arange(61, 31, -1))
+                    places[f"place{k}"] = sides + ((rows @ _unit([planes[:, 0]])[0] + 1) * (1 << 30)).astype(np.int64)
+                yield pd.DataFrame({"node": batch["node"], "vector": [row.tobytes() for row in rows.astype(np.float32)], **places})
 
     return nodes.select("node", "embedding").mapInPandas(
         prepare, "node long, vector binary, " + ", ".join(f"place{k} long" for k in range(orders)))
 
 
 def _vectors(column: pd.Series) -> np.ndarray:
-    data = np.frombuffer(b"".join(column), np.float16)
-    return data.reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(b"".join(column), np.float32).reshape(len(column), -1)
+
+
+def _exact(rows: np.ndarray) -> np.ndarray:
+    """Some vectors in double precision and of length 1 again, so that products tell near copies apart."""
+    rows = rows.astype(np.float64)
+    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
 def _side_by_side(prepared: DataFrame, order: int, degree: int) -> DataFrame:
@@ -73,7 +83,7 @@ def _side_by_side(prepared: DataFrame, order: int, degree: int) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), SIDE_BY_SIDE):
                 part = batch.iloc[first:first + SIDE_BY_SIDE]
-                ids, rows = part["node"].to_numpy(), _vectors(part["vector"])
+                ids, rows = part["node"].to_numpy(), _exact(_vectors(part["vector"]))
                 likeness = rows @ rows.T
                 np.fill_diagonal(likeness, -np.inf)
                 most = min(degree, len(ids) - 1)
@@ -84,7 +94,7 @@ def _side_by_side(prepared: DataFrame, order: int, degree: int) -> DataFrame:
 
     place = f"place{order}"
     return (prepared.select("node", "vector", place).repartitionByRange(place).sortWithinPartitions(place, "node")
-            .select("node", "vector").mapInPandas(compare, "node long, near long, likeness float"))
+            .select("node", "vector").mapInPandas(compare, "node long, near long, likeness double"))
 
 
 def _nearest(edges: DataFrame, of: str, degree: int) -> DataFrame:
@@ -104,9 +114,9 @@ def _descent(edges: DataFrame, prepared: DataFrame, cells: int, degree: int) ->
     around = edges.union(_nearest(back, "node", degree).select("node", "near", "likeness"))
     around = around.select(_cell("node", cells), "node", "near").distinct()
     farthest = edges.groupBy("node").agg(F.min("likeness").alias("farthest"), F.count("*").alias("known"))
-    farthest = farthest.select("node", F.when(F.col("known") < degree, F.lit(-2.0)).otherwise(F.col("farthest")).cast("float").alias("farthest"))
+    farthest = farthest.select("node", F.when(F.col("known") < degree, F.lit(-2.0)).otherwise(F.col("farthest")).cast("double").alias("farthest"))
     sent = (around.select("cell", F.col("near").alias("node")).distinct().join(prepared.select("node", "vector"), "node")
-            .join(farthest, "node", "left").select(F.col("cell").alias("at"), "node", "vector", F.coalesce("farthest", F.lit(-2.0)).cast("float").alias("farthest")))
+            .join(farthest, "node", "left").select(F.col("cell").alias("at"), "node", "vector", F.coalesce("farthest", F.lit(-2.0)).cast("double").alias("farthest")))
 
     def compare(around: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         sent = sent.sort_values("node")
@@ -116,7 +126,8 @@ def _descent(edges: DataFrame, prepared: DataFrame, cells: int, degree: int) ->
         cuts = np.flatnonzero(np.diff(around["node"].to_numpy())) + 1
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for own in np.split(places, cuts):
-            likeness = rows[own] @ rows[own].T
+            around_one = _exact(rows[own])
+            likeness = around_one @ around_one.T
             np.fill_diagonal(likeness, -np.inf)
             a, b = np.nonzero(likeness > farthest[own][:, None])
             found.append((own[a], own[b], likeness[a, b]))
@@ -124,7 +135,7 @@ def _descent(edges: DataFrame, prepared: DataFrame, cells: int, degree: int) ->
         _, once = np.unique(a * len(ids) + b, return_index=True)
         return pd.DataFrame({"node": ids[a[once]], "near": ids[b[once]], "likeness": likeness[once]})
 
-    better = around.groupBy("cell").cogroup(sent.groupBy("at")).applyInPandas(compare, "node long, near long, likeness float")
+    better = around.groupBy("cell").cogroup(sent.groupBy("at")).applyInPandas(compare, "node long, near long, likeness double")
     return _nearest(edges.union(better), "node", degree)
 
 
@@ -144,14 +155,14 @@ def _walk(starts: DataFrame, edges: DataFrame, prepared: DataFrame, cells: int,
     """``(query, near, likeness)``: the nearest nodes that each query node meets on its walk."""
     back = edges.select(F.col("near").alias("node"), F.col("node").alias("near"), "likeness")
     ways = edges.select("node", "near").union(_nearest(back, "node", DEGREE).select("node", "near")).distinct().checkpoint()
-    seen = starts.select(F.col("node").alias("query"), F.col("node").alias("near"), F.lit(1.0).cast("float").alias("likeness"), F.lit(False).alias("done")).checkpoint()
+    seen = starts.select(F.col("node").alias("query"), F.col("node").alias("near"), F.lit(1.0).cast("double").alias("likeness"), F.lit(False).alias("done")).checkpoint()
 
     def compare(pairs: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         sent = sent.sort_values("node")
         ids, rows = sent["node"].to_numpy(), _vectors(sent["vector"])
         a = np.searchsorted(ids, pairs["query"].to_numpy())
         b = np.searchsorted(ids, pairs["near"].to_numpy())
-        likeness = np.concatenate([np.einsum("ij,ij->i", rows[a[i:i + 65536]], rows[b[i:i + 65536]]) for i in range(0, len(a), 65536)])
+        likeness = np.concatenate([np.einsum("ij,ij->i", _exact(rows[a[i:i + 65536]]), _exact(rows[b[i:i + 65536]])) for i in range(0, len(a), 65536)])
         return pairs[["query", "near"]].assign(likeness=likeness)
 
     for _ in range(steps):
@@ -162,7 +173,7 @@ def _walk(starts: DataFrame, edges: DataFrame, prepared: DataFrame, cells: int,
         met = met.select(_cell("query", cells), "query", "near")
         needed = met.select("cell", F.col("near").alias("node")).union(met.select("cell", "query")).distinct()
         sent = needed.join(prepared.select("node", "vector"), "node").select(F.col("cell").alias("at"), "node", "vector")
-        new = met.groupBy("cell").cogroup(sent.groupBy("at")).applyInPandas(compare, "query long, near long, likeness float")
+        new = met.groupBy("cell").cogroup(sent.groupBy("at")).applyInPandas(compare, "query long, near long, likeness double")
         pool = seen.withColumn("done", F.lit(True)).union(new.withColumn("done", F.lit(False)))
         order = Window.partitionBy("query").orderBy(F.desc("likeness"), "near")
         seen = pool.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= kept).drop("rank").checkpoint()
@@ -202,7 +213,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
     asked = asked.distinct().join(nodes.select("node", "embedding"), "embedding").select(F.col("vec_id").alias("query_id"), "node").checkpoint()
     starts = asked.select("node").distinct()
     met = _walk(starts, edges, prepared, max(CELLS, count // CELL), KEPT, STEPS)
-    # half precision may swap close neighbours, so some more are measured exactly
+    # single precision may swap the closest neighbours, so some more are measured exactly
     best = Window.partitionBy("query").orderBy(F.desc("likeness"), "near")
     near = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 4 * (k + 1)).drop("rank")
     own = nodes.select(F.col("node").alias("query"), F.col("embedding").alias("own"))
