@@ -135,6 +135,13 @@ def test_nearest_among_near_copies(spark):
         assert sum(hits) >= 0.95 * 5 * len(hits), (group, sum(hits) / 5 / len(hits))
 
 
+def test_vectors_of_another_length_leave_the_others_alone(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(5)] + [(9, [1.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id").isin(0, 9), k=2).collect()
+    assert sorted((row.query_id, row.rank, row.vec_id) for row in found) == [(0, 1, 1), (0, 2, 2)]
+
+
 def test_pipeline_drops_bad_texts_and_copies(spark, tmp_path):
     good = [words(i, 60 + i) for i in range(60)]
     bad = [words(i, 60 + i, "###").upper() for i in range(100, 140)]

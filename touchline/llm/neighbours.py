@@ -12,6 +12,7 @@ sent once, and there numpy compares them. Copies of one vector are a single node
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -196,12 +197,18 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5) -> DataF
     ``vectors`` has ``vec_id`` (integer) and ``embedding`` (array of numbers); other columns are ignored.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double precision; ties go
     to the smaller ``vec_id``. Rows without an id, and vectors that are null, all zero or hold null or
-    non-finite components, take no part, nor do those shorter than the longest. Rows that repeat an id
+    non-finite components, take no part. Vectors are compared with those of the same length. Rows that repeat an id
     with its vector count once. A query that has fewer than ``k`` candidates gets them all.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
-    size = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
-    rows = rows.where(F.size("embedding") == size)
+    lengths = rows.groupBy(F.size("embedding").alias("length")).agg(F.bool_or(queries).alias("asked"), F.count("*").alias("rows"))
+    found = [_nearest_rows(rows.where(F.size("embedding") == row["length"]), queries, k) for row in lengths.where("asked and rows > 1").collect()]
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found) if found else none
+
+
+def _nearest_rows(rows: DataFrame, queries: Column, k: int) -> DataFrame:
+    """``nearest_neighbours`` for usable vectors of one length."""
     asked = rows.where(queries)
     order = Window.partitionBy("embedding").orderBy("vec_id")
     # of each vector's copies, only the first k + 1 can be among a query's nearest
