@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import html_text, neighbours, packing, pieces, quality, secrets, simhash, sketches, token_files, url_filter
+from touchline.llm import html_text, licences, neighbours, packing, pieces, quality, secrets, simhash, sketches, token_files, url_filter
 from touchline.llm.batches import bound_batches
 from touchline.sources.store import shared_root
 
@@ -117,3 +117,17 @@ def store_token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, source_dir, "documents"), vocabulary("byte_bpe_50k.json"), folder)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def scan_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices in every document: places of the licences' names, and the labels of all notices found."""
+    scanned = licences.find_licences(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    scanned = scanned.select("doc_id", "n_words", "licences", F.filter("licences", lambda place: place.named).alias("names"))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{places}.label"))), ",")
+
+    return scanned.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min("names.start").cast("long").alias("first_word"),
+        F.array_max("names.start").cast("long").alias("last_word"), labels("names").alias("base_labels"), labels("licences").alias("labels"),
+        F.coalesce(F.array_max("licences.score"), F.lit(0.0)).alias("score"))
