@@ -6,11 +6,13 @@
     python -m touchline load --exports /data/exports --warehouse /shared/wh
     python -m touchline build --warehouse /shared/wh
     python -m touchline load-and-build --exports /data/exports --warehouse /shared/wh
+    python -m touchline name-tables --warehouse /shared/wh
 
 ``load`` lands delimited text exports as raw tables in the warehouse, and
 ``build`` without ``--source`` builds from what was loaded last;
 ``load-and-build`` does both. A build whose key assertions do not all pass
-ends with status 1.
+ends with status 1. ``name-tables`` puts the tables under fixed names (``marts.campaign_cpa``)
+in the session's catalog; with a shared metastore they stay there for everyone.
 
 On a cluster, ship the package (``--py-files``) and submit this file with
 the same arguments: ``spark-submit ... touchline/__main__.py run ...``.
@@ -28,6 +30,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from touchline import jobs, schemas
+from touchline.plans import catalog
 from touchline.plans.build import build_warehouse, load_and_build
 from touchline.sources.delimited import export_reader
 from touchline.sources.loader import load_raw
@@ -60,6 +63,8 @@ def main(argv: list[str] | None = None) -> int:
                           help="folder holding <table>.csv files or folders, and the clickstream's folder")
         load.add_argument("--warehouse", required=True)
         load.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+    names = sub.add_parser("name-tables", help="make loaded and built tables readable in SQL under fixed names")
+    names.add_argument("--warehouse", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -80,6 +85,9 @@ def main(argv: list[str] | None = None) -> int:
         reader = export_reader(spark, args.exports, multi_line=args.multi_line)
         load_raw(spark, args.exports, schemas.ALL_SOURCES, store, reader=reader).show(truncate=False)
         return 0
+    if args.command == "name-tables":
+        print("\n".join(catalog.refresh_names(store)))
+        return 0
     if args.command == "load-and-build":
         report = load_and_build(spark, args.exports, store, args.multi_line)
         report.show(truncate=False)

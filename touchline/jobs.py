@@ -15,9 +15,10 @@ from touchline import schemas
 from touchline.operators import attribution as at
 from touchline.operators import acquisition, audiences, journeys, paths, profiling, quality, roi, staging, star
 from touchline.plans import build as _build
+from touchline.plans import catalog
 from touchline.sources import loader
 from touchline.sources.store import TableStore, read_table, shared_root
-from touchline.sources.tables import Sources
+from touchline.sources.tables import LandedSources, Sources
 
 
 # --- staged inputs -----------------------------------------------------------------------------
@@ -447,3 +448,12 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every dimension, fact and mart as a full-refresh table; report what was written."""
     store = TableStore(spark, shared_root(spark))
     return _build.build_warehouse(spark, source_dir, store).report
+
+
+def query_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load and build everything, name it in SQL as ``schema.table``, and report what SQL finds under each name."""
+    store = TableStore(spark, shared_root(spark))
+    loader.load_raw(spark, source_dir, schemas.ALL_SOURCES, store)
+    _build.build_warehouse(spark, LandedSources(store), store)
+    catalog.refresh_names(store)
+    return catalog.list_names(spark)

@@ -1,53 +1,150 @@
 """Staging: one filter and one projection per raw source.
 
-Each function takes the raw table as read (Parquet, or delimited text with
-inferred types) and returns the cleaned, typed table. Nothing is
-deduplicated; rows missing the source's required key are dropped (see
-``rejected_rows`` for the complement).
+Each source's cleaning is stated once, as SQL text. The ``stage_*`` functions apply it to a raw table as read (Parquet,
+or delimited text with inferred types), and the catalog uses the same text for its staging views. Nothing is
+deduplicated; rows missing the source's required key are dropped (see ``rejected_rows`` for the complement).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.numeric import BRL, COST
-from touchline.functions.text import trim_lower
-
 
-def _c(name: str) -> Column:
-    return F.col(name)
 
+@dataclass(frozen=True)
+class Cleaning:
+    """How a raw source is cleaned: the condition that keeps a row, and the projection for the source's column types."""
 
-def _drop_sentinel(name: str, cast: str) -> Column:
-    """The column with the -1 "not applicable" sentinel turned into NULL."""
-    c = _c(name).cast(cast)
-    return F.when(c == F.lit(-1).cast(cast), F.lit(None).cast(cast)).otherwise(c)
+    source: str
+    kept: str
+    columns: Callable[[StructType], list[str]]
 
+    def apply(self, raw: DataFrame) -> DataFrame:
+        return raw.where(self.kept).selectExpr(*self.columns(raw.schema))
 
-def _as_text(raw: DataFrame, name: str) -> Column:
-    """An id as text: numbers as decimal integers (never ``'1.0'``), text ids unchanged."""
-    kind = raw.schema[name].dataType.typeName()
-    if kind == "string":
-        return _c(name)
-    if kind in ("double", "float", "decimal"):
-        return _c(name).cast("bigint").cast("string")
-    return _c(name).cast("string")
+    def sql(self, table: str, schema: StructType) -> str:
+        """The cleaning as a query over ``table``, which has the given columns."""
+        return f"SELECT {', '.join(self.columns(schema))} FROM {table} WHERE {self.kept}"
 
 
-def _text_without_sentinel(raw: DataFrame, name: str) -> Column:
-    """An id as text with the -1 sentinel turned into NULL."""
-    text = _as_text(raw, name)
-    return F.when(text == F.lit("-1"), F.lit(None).cast("string")).otherwise(text)
+def _without_sentinel(value: str, kind: str) -> str:
+    """The value with the -1 "not applicable" sentinel turned into NULL."""
+    return f"nullif({value}, CAST(-1 AS {kind}))"
 
 
-# Predicates that keep a raw row in staging, per source.
-def events_kept() -> Column:
-    return _c("uid").isNotNull() & _c("timestamp").isNotNull()
+def _number(name: str, kind: str) -> str:
+    return _without_sentinel(f"CAST(`{name}` AS {kind})", kind)
 
 
-def key_kept(key: str) -> Column:
-    return _c(key).isNotNull()
+def text_id(schema: StructType, name: str) -> str:
+    """An id as text: numbers as decimal integers (never ``'1.0'``), text ids unchanged."""
+    fractional = schema[name].dataType.typeName() in ("double", "float", "decimal")
+    return f"CAST(CAST(`{name}` AS BIGINT) AS STRING)" if fractional else f"CAST(`{name}` AS STRING)"
+
+
+def _category(name: str) -> str:
+    """Text without leading and trailing spaces (no other white space), in lower case."""
+    return f"lower(trim(CAST(`{name}` AS STRING)))"
+
+
+def _money(name: str, kind: str = BRL.simpleString()) -> str:
+    """An amount as exact decimal, NULL as 0."""
+    return f"coalesce(CAST(CAST(`{name}` AS DOUBLE) AS {kind}), CAST(0 AS {kind}))"
+
+
+def _events(schema: StructType, position_base: int = 1) -> list[str]:
+    cost = COST.simpleString()
+    return [
+        f"{text_id(schema, 'uid')} AS user_id",
+        "CAST(`timestamp` AS BIGINT) AS click_timestamp_rel",
+        f"{text_id(schema, 'campaign')} AS campaign_id",
+        "CAST(click AS INT) AS is_click",
+        "coalesce(CAST(conversion AS INT), 0) AS is_conversion_journey",
+        "coalesce(CAST(attribution AS INT), 0) AS network_attribution",
+        f"{_without_sentinel(text_id(schema, 'conversion_id'), 'STRING')} AS conversion_id",
+        f"{_number('conversion_timestamp', 'BIGINT')} AS conversion_timestamp_rel",
+        f"{_number('click_pos', 'INT')} {'' if position_base else '+ 1 '}AS click_position",
+        f"{_number('click_nb', 'INT')} AS total_clicks_in_journey",
+        f"{_money('cost', cost)} AS click_cost",
+        f"CAST(CAST(cpo AS DOUBLE) AS {cost}) AS cost_per_order",
+        f"{_number('time_since_last_click', 'BIGINT')} AS seconds_since_last_click",
+        *[f"{text_id(schema, f'cat{i}')} AS category_{i}" for i in range(1, 10)],
+    ]
+
+
+def _leads(schema: StructType) -> list[str]:
+    return [
+        "CAST(mql_id AS STRING) AS mql_id",
+        "try_cast(first_contact_date AS DATE) AS first_contact_date",
+        "CAST(landing_page_id AS STRING) AS landing_page_id",
+        f"{_category('origin')} AS acquisition_channel",
+    ]
+
+
+def _deals(schema: StructType) -> list[str]:
+    return [
+        "CAST(mql_id AS STRING) AS mql_id",
+        "CAST(seller_id AS STRING) AS seller_id",
+        "try_cast(won_date AS DATE) AS won_date",
+        *[f"{_category(name)} AS {name}" for name in ("business_segment", "lead_type", "lead_behaviour_profile", "business_type")],
+        "CAST(round(CAST(declared_product_catalog_size AS DOUBLE), 0) AS INT) AS declared_catalog_size",
+        f"{_money('declared_monthly_revenue')} AS declared_monthly_revenue_brl",
+    ]
+
+
+def _orders(schema: StructType) -> list[str]:
+    return [
+        "CAST(order_id AS STRING) AS order_id",
+        "CAST(customer_id AS STRING) AS customer_id",
+        f"{_category('order_status')} AS order_status",
+        "try_cast(order_purchase_timestamp AS TIMESTAMP_NTZ) AS purchased_at",
+        "to_date(try_cast(order_purchase_timestamp AS TIMESTAMP_NTZ)) AS purchase_date",
+        "try_cast(order_approved_at AS TIMESTAMP_NTZ) AS approved_at",
+        "try_cast(order_delivered_carrier_date AS TIMESTAMP_NTZ) AS shipped_at",
+        "try_cast(order_delivered_customer_date AS TIMESTAMP_NTZ) AS delivered_at",
+        "to_date(try_cast(order_estimated_delivery_date AS TIMESTAMP_NTZ)) AS estimated_delivery_date",
+    ]
+
+
+def _payments(schema: StructType) -> list[str]:
+    return [
+        "CAST(order_id AS STRING) AS order_id",
+        "CAST(payment_sequential AS INT) AS payment_seq",
+        f"{_category('payment_type')} AS payment_type",
+        "CAST(payment_installments AS INT) AS installments",
+        f"{_money('payment_value')} AS payment_value_brl",
+    ]
+
+
+def _items(schema: StructType) -> list[str]:
+    return [
+        "CAST(order_id AS STRING) AS order_id",
+        "CAST(order_item_id AS INT) AS item_seq",
+        "CAST(product_id AS STRING) AS product_id",
+        "CAST(seller_id AS STRING) AS seller_id",
+        "try_cast(shipping_limit_date AS TIMESTAMP_NTZ) AS shipping_limit_at",
+        f"{_money('price')} AS item_price_brl",
+        f"{_money('freight_value')} AS freight_brl",
+        f"{_money('price')} + {_money('freight_value')} AS item_total_brl",
+    ]
+
+
+#: The cleaning behind each staged table.
+CLEANINGS = {
+    "stage_events": Cleaning("ad_events", "uid IS NOT NULL AND `timestamp` IS NOT NULL", _events),
+    "stage_leads": Cleaning("mql_leads", "mql_id IS NOT NULL", _leads),
+    "stage_deals": Cleaning("closed_deals", "mql_id IS NOT NULL", _deals),
+    "stage_orders": Cleaning("shop_orders", "order_id IS NOT NULL", _orders),
+    "stage_payments": Cleaning("order_payments", "order_id IS NOT NULL", _payments),
+    "stage_items": Cleaning("order_items", "order_id IS NOT NULL", _items),
+}
 
 
 def stage_events(raw: DataFrame, position_base: int = 1) -> DataFrame:
@@ -62,107 +159,41 @@ def stage_events(raw: DataFrame, position_base: int = 1) -> DataFrame:
     """
     if position_base not in (0, 1):
         raise ValueError("position_base must be 0 or 1")
-    position = _drop_sentinel("click_pos", "int")
-    if position_base == 0:
-        position = position + F.lit(1)
-    return raw.where(events_kept()).select(
-        _as_text(raw, "uid").alias("user_id"),
-        _c("timestamp").cast("bigint").alias("click_timestamp_rel"),
-        _as_text(raw, "campaign").alias("campaign_id"),
-        _c("click").cast("int").alias("is_click"),
-        F.coalesce(_c("conversion").cast("int"), F.lit(0)).alias("is_conversion_journey"),
-        F.coalesce(_c("attribution").cast("int"), F.lit(0)).alias("network_attribution"),
-        _text_without_sentinel(raw, "conversion_id").alias("conversion_id"),
-        _drop_sentinel("conversion_timestamp", "bigint").alias("conversion_timestamp_rel"),
-        position.alias("click_position"),
-        _drop_sentinel("click_nb", "int").alias("total_clicks_in_journey"),
-        F.coalesce(_c("cost").cast("double").cast(COST), F.lit(0).cast(COST)).alias("click_cost"),
-        _c("cpo").cast("double").cast(COST).alias("cost_per_order"),
-        _drop_sentinel("time_since_last_click", "bigint").alias("seconds_since_last_click"),
-        *[_as_text(raw, f"cat{i}").alias(f"category_{i}") for i in range(1, 10)],
-    )
+    cleaning = CLEANINGS["stage_events"]
+    return Cleaning(cleaning.source, cleaning.kept, partial(_events, position_base=position_base)).apply(raw)
 
 
 def stage_leads(raw: DataFrame) -> DataFrame:
     """Clean qualified leads: origin trimmed of spaces and lower-cased into ``acquisition_channel``."""
-    return raw.where(key_kept("mql_id")).select(
-        _c("mql_id").cast("string").alias("mql_id"),
-        F.expr("try_cast(first_contact_date as date)").alias("first_contact_date"),
-        _c("landing_page_id").cast("string").alias("landing_page_id"),
-        trim_lower(_c("origin").cast("string")).alias("acquisition_channel"),
-    )
+    return CLEANINGS["stage_leads"].apply(raw)
 
 
 def stage_deals(raw: DataFrame) -> DataFrame:
     """Clean closed deals: won time cut to a date, categories normalised, revenue NULL as 0."""
-    return raw.where(key_kept("mql_id")).select(
-        _c("mql_id").cast("string").alias("mql_id"),
-        _c("seller_id").cast("string").alias("seller_id"),
-        F.expr("try_cast(won_date as date)").alias("won_date"),
-        *[trim_lower(_c(n).cast("string")).alias(n) for n in
-          ("business_segment", "lead_type", "lead_behaviour_profile", "business_type")],
-        F.round(_c("declared_product_catalog_size").cast("double"), 0).cast("int").alias("declared_catalog_size"),
-        F.coalesce(_c("declared_monthly_revenue").cast("double").cast(BRL), F.lit(0).cast(BRL))
-        .alias("declared_monthly_revenue_brl"),
-    )
-
-
-def _ts(name: str) -> Column:
-    return F.expr(f"try_cast({name} as timestamp_ntz)")
+    return CLEANINGS["stage_deals"].apply(raw)
 
 
 def stage_orders(raw: DataFrame) -> DataFrame:
     """Clean orders: status normalised, four timestamps and two dates parsed."""
-    purchased = _ts("order_purchase_timestamp")
-    return raw.where(key_kept("order_id")).select(
-        _c("order_id").cast("string").alias("order_id"),
-        _c("customer_id").cast("string").alias("customer_id"),
-        trim_lower(_c("order_status").cast("string")).alias("order_status"),
-        purchased.alias("purchased_at"),
-        F.to_date(purchased).alias("purchase_date"),
-        _ts("order_approved_at").alias("approved_at"),
-        _ts("order_delivered_carrier_date").alias("shipped_at"),
-        _ts("order_delivered_customer_date").alias("delivered_at"),
-        F.to_date(_ts("order_estimated_delivery_date")).alias("estimated_delivery_date"),
-    )
+    return CLEANINGS["stage_orders"].apply(raw)
 
 
 def stage_payments(raw: DataFrame) -> DataFrame:
     """Clean payments: type normalised, value as money with NULL as 0."""
-    return raw.where(key_kept("order_id")).select(
-        _c("order_id").cast("string").alias("order_id"),
-        _c("payment_sequential").cast("int").alias("payment_seq"),
-        trim_lower(_c("payment_type").cast("string")).alias("payment_type"),
-        _c("payment_installments").cast("int").alias("installments"),
-        F.coalesce(_c("payment_value").cast("double").cast(BRL), F.lit(0).cast(BRL)).alias("payment_value_brl"),
-    )
+    return CLEANINGS["stage_payments"].apply(raw)
 
 
 def stage_items(raw: DataFrame) -> DataFrame:
     """Clean order items: price and freight as money with NULL as 0, plus their sum."""
-    price = F.coalesce(_c("price").cast("double").cast(BRL), F.lit(0).cast(BRL))
-    freight = F.coalesce(_c("freight_value").cast("double").cast(BRL), F.lit(0).cast(BRL))
-    return raw.where(key_kept("order_id")).select(
-        _c("order_id").cast("string").alias("order_id"),
-        _c("order_item_id").cast("int").alias("item_seq"),
-        _c("product_id").cast("string").alias("product_id"),
-        _c("seller_id").cast("string").alias("seller_id"),
-        _ts("shipping_limit_date").alias("shipping_limit_at"),
-        price.alias("item_price_brl"),
-        freight.alias("freight_brl"),
-        (price + freight).alias("item_total_brl"),
-    )
+    return CLEANINGS["stage_items"].apply(raw)
+
+
+def _kept(source: str) -> Column:
+    return next(F.expr(cleaning.kept) for cleaning in CLEANINGS.values() if cleaning.source == source)
 
 
 # The rule each source's staging applies, for reporting what it drops.
-KEPT_ROWS = {
-    "ad_events": events_kept,
-    "mql_leads": lambda: key_kept("mql_id"),
-    "closed_deals": lambda: key_kept("mql_id"),
-    "shop_orders": lambda: key_kept("order_id"),
-    "order_payments": lambda: key_kept("order_id"),
-    "order_items": lambda: key_kept("order_id"),
-}
+KEPT_ROWS = {cleaning.source: partial(_kept, cleaning.source) for cleaning in CLEANINGS.values()}
 
 
 def rejected_rows(raw: DataFrame, source: str) -> DataFrame:

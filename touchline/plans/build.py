@@ -10,6 +10,7 @@ already committed, so a stopped build resumes without writing a table twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,18 +50,16 @@ TABLES: list[tuple[str, str]] = [
 PARTITIONS = {"fact_touchpoints": ["is_conversion_journey"]}
 
 
-def _staged(src: Sources) -> dict[str, DataFrame]:
-    return {
-        "events": staging.stage_events(src[schemas.CLICKSTREAM]),
-        "leads": staging.stage_leads(src[schemas.LEADS]),
-        "deals": staging.stage_deals(src[schemas.DEALS]),
-        "orders": staging.stage_orders(src[schemas.ORDERS]),
-        "payments": staging.stage_payments(src[schemas.PAYMENTS]),
-        "items": staging.stage_items(src[schemas.ITEMS]),
-    }
+def _staged(src: Sources) -> Callable[[str], DataFrame]:
+    """Each staged table by name; a source is read when a table that needs it is asked for."""
+    def stage(name: str) -> DataFrame:
+        cleaning = staging.CLEANINGS[name]
+        return cleaning.apply(src[cleaning.source])
+
+    return stage
 
 
-def _producers(spark: SparkSession, staged: dict[str, DataFrame], table, summary=None):
+def _producers(spark: SparkSession, staged: Callable[[str], DataFrame], table, summary=None):
     """How each table is computed from staged data and the (possibly written) upstream tables.
 
     ``summary`` gives the attribution marts one shared click summary; without
@@ -77,11 +76,11 @@ def _producers(spark: SparkSession, staged: dict[str, DataFrame], table, summary
         }}
     return {
         "dim_date": lambda: star.dim_date(spark),
-        "dim_channel": lambda: star.dim_channel(staged["leads"]),
-        "fact_touchpoints": lambda: star.fact_touchpoints(staged["events"]),
+        "dim_channel": lambda: star.dim_channel(staged("stage_leads")),
+        "fact_touchpoints": lambda: star.fact_touchpoints(staged("stage_events")),
         "fact_conversions": lambda: star.fact_conversions(table("fact_touchpoints")),
-        "fact_orders": lambda: star.fact_orders(staged["orders"], staged["payments"], staged["items"]),
-        "fact_leads": lambda: star.fact_leads(staged["leads"], staged["deals"]),
+        "fact_orders": lambda: star.fact_orders(staged("stage_orders"), staged("stage_payments"), staged("stage_items")),
+        "fact_leads": lambda: star.fact_leads(staged("stage_leads"), staged("stage_deals")),
         "attribution_last_click": lambda: at.attribution_last_click(table("fact_touchpoints")),
         "attribution_first_click": lambda: at.attribution_first_click(table("fact_touchpoints")),
         "attribution_linear": lambda: at.attribution_linear(table("fact_touchpoints")),

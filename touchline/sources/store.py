@@ -5,8 +5,8 @@ a commit record naming that folder is appended to the root's log (kept in
 one folder per table, so a lookup reads only that table's records). Readers
 resolve a table through the log, so a write that was stopped part way is
 never read, a re-run never mixes rows with an earlier attempt, and nothing
-is deleted or overwritten in place: replacing a table means committing a
-newer version. Folders of stopped attempts stay unreferenced.
+is overwritten in place: replacing a table means committing a newer version.
+Older versions stay until ``delete_older`` is called. Folders of stopped attempts stay unreferenced.
 
 The root must be a folder every executor can reach. ``shared_root`` takes
 it from the session: ``touchline.warehouse.dir`` if set, else a subfolder of
@@ -69,6 +69,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._written: set[str] = set()  # version folders that this object made
 
     def _log(self, table_name: str | None) -> DataFrame | None:
         path = f"{self.log_path}/{table_name}" if table_name else self.log_path
@@ -122,6 +123,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.add(path)
         rows = int(seen.get["rows"])
         record = Published(table_name, layer, version, path, rows, df.schema.json())
         self.spark.createDataFrame(
@@ -136,6 +138,24 @@ class TableStore:
             raise KeyError(f"no committed version of {table_name}")
         return read_table(self.spark, record)
 
+    def delete_older(self, table_name: str) -> list[str]:
+        """Delete the files of all versions of a table but the newest, if this object wrote them.
+
+        Returns the folders of older versions that it didn't write and so leaves alone. A version whose files are gone
+        can't be read by its name any more.
+        """
+        newest, *older = self.committed(table_name)
+        left_over = []
+        for path in {record.path for record in older} - {newest.path}:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if path in self._written:
+                files.delete(folder, True)
+                self._written.discard(path)
+            elif files.exists(folder):
+                left_over.append(path)
+        return sorted(left_over)
+
     def read_parts(self, table_name: str, prefix: str = "") -> DataFrame | None:
         """All committed parts of an append-only table: the newest commit of every version.
 
@@ -158,9 +178,27 @@ class TableStore:
         newest: dict[str, Published] = {}
         for record in self.committed():
             newest.setdefault(f"{record.layer}.{record.table_name}", record)
-        for name, record in newest.items():
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{record.layer}`")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")  # the catalog's entry only: the files are the store's
-            schema = StructType.fromJson(json.loads(record.table_schema))
-            self.spark.catalog.createTable(name, path=record.path, source="parquet", schema=schema)
+        for record in newest.values():
+            self.register(record, record.layer)
         return sorted(newest)
+
+    def register(self, record: Published, schema_name: str) -> None:
+        """Make a published table readable in SQL as ``schema_name.table_name``.
+
+        A name that is there already is pointed at the new version in one step, so queries always find it;
+        only if the columns changed is the catalog's entry made anew. Files stay the store's own.
+        """
+        name = f"`{schema_name}`.`{record.table_name}`"
+        schema = StructType.fromJson(json.loads(record.table_schema))
+        self.create_schema(schema_name)
+        if self.spark.catalog.tableExists(name):
+            known = self.spark.table(name).schema
+            if sorted((field.name, field.dataType.json()) for field in known) == sorted((field.name, field.dataType.json()) for field in schema):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{record.path}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=record.path, source="parquet", schema=schema)
+
+    def create_schema(self, schema_name: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema_name}` LOCATION '{self.root}/_schemas/{schema_name}'")
