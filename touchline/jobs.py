@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import attribution as at
-from touchline.operators import acquisition, audiences, journeys, paths, profiling, quality, roi, staging, star
+from touchline.operators import (
+    acquisition, audiences, journeys, open_journeys, paths, profiling, quality, reach, roi, sales_cube, spend_levels, staging, star,
+    time_to_close, uncertainty)
 from touchline.plans import build as _build
 from touchline.plans import catalog
 from touchline.sources import loader
@@ -296,6 +298,40 @@ def stitch_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, record).drop("is_conversion_journey")
 
 
+def lead_time_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per channel, the share of leads that has closed within any number of days, open leads included."""
+    src = Sources(spark, source_dir)
+    return time_to_close.lead_time_to_close(staging.stage_leads(src[schemas.LEADS]), staging.stage_deals(src[schemas.DEALS]))
+
+
+def campaign_cpa_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each campaign's last-click cost per acquisition with a 95% range."""
+    return uncertainty.campaign_cpa_confidence(_touchpoints(Sources(spark, source_dir)))
+
+
+def campaign_reach_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a summary of each campaign's users per day; tell from those how many it reached between any two days."""
+    store = TableStore(spark, shared_root(spark))
+    record = store.publish(reach.daily_reach(_touchpoints(Sources(spark, source_dir))), "daily_campaign_reach", "summary")
+    return reach.reach_by_period(read_table(spark, record))
+
+
+def open_journeys_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion journeys that open, end and are under way in every hour."""
+    return open_journeys.open_journeys_by_hour(fact_conversions(spark, source_dir))
+
+
+def spend_level_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of days on which a campaign's daily spend kept one level."""
+    return spend_levels.spend_level_changes(daily_campaign_spend(spark, source_dir))
+
+
+def won_seller_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of won sellers by channel, month and seller at every level of detail."""
+    src = Sources(spark, source_dir)
+    return sales_cube.won_seller_sales_cube(_fact_leads(src), _fact_orders(src), staging.stage_items(src[schemas.ITEMS]))
+
+
 # --- quality -----------------------------------------------------------------------------------
 
 def _built_tables(spark: SparkSession, src: Sources) -> dict[str, DataFrame]:
