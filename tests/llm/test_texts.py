@@ -96,7 +96,7 @@ def test_piece_search_finds_the_best_segmentation(spark):
         unknown = sum(char not in codec.scored for char in text)
         assert score + unknown * codec.unknown_score == pytest.approx(best[-1])
     long = words(5, 400).replace(" ", "")
-    assert list(codec.search(long)) == codec.encode(long)[1:] or codec.decode(list(codec.search(long))) == long
+    assert codec.decode(list(codec.search(long))) == codec.decode(np.frombuffer(codec.encode(long), "<u4").tolist()) == long
     model = vocabulary("piece_bpe_32k.model")
     coded = documents(spark, ODD).select("text", pieces.decode(pieces.encode("text", model), model).alias("back")).collect()
     assert all(row.back == (row.text or "") for row in coded)

@@ -8,7 +8,10 @@ decided, its ids are handed out and forgotten. Memory does not grow with the tex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +22,12 @@ from pyspark.sql import functions as F
 #: Stands for a space in pieces.
 SPACE = "▁"
 
+#: Words with all spaces before them, and spaces at the end.
+WORD = re.compile(f"{SPACE}+[^{SPACE}]+|{SPACE}+")
+
+#: Score of a place that no path reaches.
+MISSING = -math.inf
+
 #: How much worse than the worst piece an unknown character is.
 UNKNOWN_PENALTY = 10.0
 
@@ -51,30 +60,42 @@ class PieceCodec:
             else:
                 self.scored[piece] = (model.get_score(i), i)
                 self.pieces.append(piece.replace(SPACE, " ").encode())
+        #: Every beginning of a piece, with the score and id if it is one itself.
+        self.begun = {piece[:end]: (MISSING, -1) for piece in self.scored for end in range(1, len(piece))} | self.scored
         self.longest = max(map(len, self.scored), default=1)
         self.unknown_score = min((score for score, _ in self.scored.values()), default=0.0) - UNKNOWN_PENALTY
         #: Whether some piece goes on after a word's end, so words can't be searched on their own.
         self.crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.scored)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
 
     def search(self, text: str) -> Iterator[int]:
-        """The best segmentation's ids, each handed out as soon as it is decided."""
-        scored, longest, unknown = self.scored, self.longest, self.unknown_score
-        best = [0.0]  # best[i]: score of the best path to position base + i
+        """The best segmentation's ids, each handed out as soon as it is decided.
+
+        Pieces are followed forward from each start, as far as some piece goes on.
+        """
+        begun, longest, unknown = self.begun, self.longest, self.unknown_score
+        best = [0.0]  # best[i]: score of the best path to position base + i, as far as pieces from earlier starts reach
         back: list[tuple[int, int]] = [(0, -1)]  # where its last piece starts, and the piece's id
         base = decided = 0
-        for end in range(1, len(text) + 1):
-            top, origin, piece = None, end - 1, -1
-            for start in range(max(decided, end - longest), end):
-                found = scored.get(text[start:end])
-                if found is None and start == end - 1:
-                    found = (unknown, -1)
-                if found is not None and (top is None or best[start - base] + found[0] > top):
-                    top, origin, piece = best[start - base] + found[0], start, found[1]
-            best.append(top)
-            back.append((origin, piece))
-            if len(best) > 2 * longest or end == len(text):
-                boundary = end if end == len(text) else self._meeting(back, base, end)
+        for start in range(len(text)):
+            here, at, end = best[start - base], start - base + 1, start + 1
+            if at == len(best):
+                best.append(MISSING)
+                back.append((start, -1))
+            if here + unknown > best[at]:  # any piece of one character is better than that
+                best[at], back[at] = here + unknown, (start, -1)
+            found = begun.get(text[start:end])
+            while found is not None:
+                if at == len(best):
+                    best.append(MISSING)
+                    back.append((start, -1))
+                if here + found[0] > best[at]:
+                    best[at], back[at] = here + found[0], (start, found[1])
+                end += 1
+                at += 1
+                found = begun.get(text[start:end]) if end <= len(text) else None
+            if start == len(text) - 1 or len(best) > 3 * longest:
+                boundary = len(text) if start == len(text) - 1 else self._meeting(best, back, base, start + 1)
                 if boundary > decided:
                     yield from self._ids(text, back, base, decided, boundary)
                     decided = boundary
@@ -82,13 +103,38 @@ class PieceCodec:
                     # only differences count, so the scores can start anew
                     best, back, base = [score - best[drop] for score in best[drop:]], back[drop:], boundary
 
-    def _meeting(self, back: list[tuple[int, int]], base: int, end: int) -> int:
-        """The last boundary on every path that a later piece can still continue; ``base`` if they differ."""
-        alive = set(range(max(base, end - self.longest + 1), end + 1))
+    def search_word(self, text: str) -> list[int]:
+        """The same ids for a text that is so short that the window holds all of it."""
+        begun, unknown, size = self.begun.get, self.unknown_score, len(text)
+        best, origin, piece = [0.0] + [MISSING] * size, [0] * (size + 1), [-1] * (size + 1)
+        for start in range(size):
+            here, end = best[start], start + 1
+            if here + unknown > best[end]:
+                best[end], origin[end], piece[end] = here + unknown, start, -1
+            found = begun(text[start:end])
+            while found is not None:
+                total = here + found[0]
+                if total > best[end]:
+                    best[end] = total
+                    origin[end] = start
+                    piece[end] = found[1]
+                if end == size:
+                    break
+                end += 1
+                found = begun(text[start:end])
+        ids, at = [], size
+        while at:
+            if piece[at] < 0:  # an unknown character, which can have several ids
+                return self._ids(text, list(zip(origin, piece, strict=True)), 0, 0, size)
+            ids.append(piece[at])
+            at = origin[at]
+        return ids[::-1]
+
+    def _meeting(self, best: list[float], back: list[tuple[int, int]], base: int, end: int) -> int:
+        """The last boundary on every path that reaches ``end`` or, with a piece begun before, a later place."""
+        alive = {place for place in range(end, base + len(best)) if best[place - base] > MISSING}
         while len(alive) > 1:
             last = max(alive)
-            if last == base:
-                break
             alive.remove(last)
             alive.add(back[last - base][0])
         return alive.pop()
@@ -106,31 +152,28 @@ class PieceCodec:
             last = start
         return ids[::-1]
 
-    def encode(self, text: str | None) -> list[int]:
-        """A whole text's ids; null and empty texts have none."""
+    def encode(self, text: str | None) -> bytes:
+        """A whole text's ids as little-endian unsigned 32-bit integers; null and empty texts have none."""
         if not text:
-            return []
+            return b""
         text = SPACE + text.replace(" ", SPACE)
         if self.crossing or not self.bytes:
-            return list(self.search(text))
+            return _packed(self.search(text))
         # no piece spans a word's end, so all paths meet there and each word has the same ids everywhere
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
-        ids: list[int] = []
-        spaces = ""
-        for word in text.split(SPACE)[1:]:
-            if not word:
-                spaces += SPACE
-                continue
-            word, spaces = spaces + SPACE + word, ""
-            known = self.words.get(word)
-            if known is None:
-                if len(word) > CACHED_LENGTH:
-                    ids.extend(self.search(word))
-                    continue
-                known = self.words[word] = list(self.search(word))
-            ids += known
-        return ids + list(self.search(spaces)) if spaces else ids
+        words = text.split(SPACE)[1:]
+        if "" in words:
+            words = WORD.findall(text)
+        known = list(map(self.words.get, words))
+        for place in [place for place, ids in enumerate(known) if ids is None]:
+            word = words[place]
+            spaced = word if word[0] == SPACE else SPACE + word
+            if len(word) > CACHED_LENGTH:
+                known[place] = _packed(self.search(spaced))
+            else:
+                known[place] = self.words[word] = _packed(self.search_word(spaced))
+        return b"".join(known)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding put first."""
@@ -138,6 +181,10 @@ class PieceCodec:
         return b"".join([pieces[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 @lru_cache(maxsize=2)
 def codec(model_file: str) -> PieceCodec:
     """The worker's codec for a model file, loaded once."""
@@ -150,7 +197,7 @@ def encode(text: Column | str, model_file: str) -> Column:
     @F.pandas_udf("binary")
     def compute(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([np.array(codec(model_file).encode(text), "<u4").tobytes() for text in batch], dtype=object)
+            yield pd.Series(list(map(codec(model_file).encode, batch)), dtype=object)
 
     return compute(text)
 

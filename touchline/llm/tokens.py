@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
@@ -17,10 +18,9 @@ import numpy as np
 #: Unicode White_Space, the characters that the vocabulary's splitting rule calls space.
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORDS = re.compile(f"[{SPACES}]*+[^{SPACES}]++|[{SPACES}]+")
-LETTER = re.compile("[A-Za-z]")
 
 #: Words kept per worker, about 0.2 kB each.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 #: Of those, the words kept between tasks.
 KEPT_WORDS = 100_000
 
@@ -34,6 +34,8 @@ class WordwiseEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        # in the vocabulary, a space is spelled as this letter
+        self.begins = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.tokenizer.get_vocab_size())])
         self.cached_words = cached_words
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -64,25 +66,29 @@ class WordwiseEncoder:
         self.ids, self.older = dict(islice(chain(self.older.items(), self.ids.items()), KEPT_WORDS)), {}
 
     def _add(self, words: set[str]) -> None:
-        """Keep the ids of new words; one that only adds a comma or full stop reuses the shorter word's."""
-        known, older, new, ended = self.ids, self.older, set(), []
-        for word in words:
-            if word in older:
-                known[word] = older[word]
-            elif word[-1:] in ENDS and LETTER.match(word[-2:]):
-                ended.append(word)
-                new.update(part for part in (word[:-1], "\0" + word[-1]) if part not in known)
-            else:
-                new.add(word)
-        new = list(new)
-        if new:
-            encoded = self.tokenizer.encode([_spelled(word) for word in new], is_pretokenized=True,
-                                            add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
-            cuts = (np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(new) + 1)) * 4).tolist()
-            known.update((word, ids[first:last]) for word, first, last in zip(new, cuts, cuts[1:], strict=False))
-        for word in ended:
-            known[word] = known[word[:-1]] + known["\0" + word[-1]]
+        """Keep the ids of new words."""
+        known, older = self.ids, self.older
+        if older:
+            kept = words & older.keys()
+            known.update(zip(kept, map(older.__getitem__, kept), strict=True))
+            words -= kept
+        spaced = [word for word in words if word[0] not in "\0\n"]
+        if spaced:
+            # only a word's first token begins with a space, so the ids of many words can be told apart
+            encoded = self.tokenizer.encode_batch_fast([" " + " ".join(spaced)], add_special_tokens=False)[0]
+            ids = np.array(encoded.ids, dtype="<u4")
+            known.update(zip(spaced, _pieces(ids, np.flatnonzero(self.begins[ids])), strict=True))
+        other = [word for word in words if word[0] in "\0\n"]
+        if other:
+            encoded = self.tokenizer.encode(list(map(_spelled, other)), is_pretokenized=True, add_special_tokens=False)
+            starts = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(other)))
+            known.update(zip(other, _pieces(np.array(encoded.ids, dtype="<u4"), starts), strict=True))
+
+
+def _pieces(ids: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
+    """The ids from each start to the next one, as bytes."""
+    cuts = (np.append(starts, len(ids)) * 4).tolist()
+    return map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:]))
 
 
 def _words(text: str) -> list[str]:
@@ -98,13 +104,12 @@ def _words(text: str) -> list[str]:
     return words
 
 
-ENDS = (",", ".")
 MEETING = ("  ", "\n\n", "\n ", " \n")
 RARE = re.compile("[\0\t\v\f\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
 def _spelled(word: str) -> str:
-    return word[1:] if word[0] == "\0" else word if word[0] == "\n" else " " + word
+    return word.removeprefix("\0")
 
 
 @lru_cache(maxsize=2)
