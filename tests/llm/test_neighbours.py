@@ -157,3 +157,13 @@ def test_pipeline_drops_bad_texts_and_copies(spark, tmp_path):
     assert set(range(60)) <= set(kept) and not set(kept) & set(range(60, 101))
     assert all("password" not in text for text in kept.values())
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()} == set(kept)
+
+
+def test_one_id_on_different_texts(spark):
+    a, b = words(21, 60), words(22, 60)
+    rows = spark.createDataFrame([(3, a), (7, a), (7, b), (9, b), (None, b)], "doc_id long, text string")
+    groups = {(row.doc_id, row.text): row.component_id for row in simhash.near_duplicates(rows, keep=("text",)).collect()}
+    assert groups == {(3, a): 3, (7, a): 3, (7, b): 7, (9, b): 7, (None, b): None}
+    kept = corpus_pipeline.keep_one_of_each(spark, rows.union(rows), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (7, b), (None, b), (None, b)], key=str)
+    assert corpus_pipeline.keep_one_of_each(spark, rows.limit(0), "").count() == 0

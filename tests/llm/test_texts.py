@@ -151,6 +151,13 @@ def test_secrets(text, expected):
     assert secrets.find_secrets(text, vocabulary("byte_bpe_50k.tiktoken")) == expected
 
 
+def test_time_grows_with_the_number_of_secrets():
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    text = " ".join(f"token={RANDOM_KEY}{i}" if i % 2 else f"{LETTERS_KEY}{i}" for i in range(30_000))
+    found = secrets.find_secrets(text, ranks)
+    assert [kind for _, _, kind in found] == ["random", "assign"] * 15_000
+
+
 def test_masking_keeps_the_rest(spark):
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     rows = documents(spark, ["é token=" + "0a" * 12 + " z", "plain", None]).select(secrets.mask_secrets("text", ranks), secrets.secrets_in("text", ranks)).collect()
@@ -170,7 +177,21 @@ LONG = "This paragraph has quite enough words in it to make the sum of text surg
     (f"<div><p>{LONG}</p><p>End.</p></div><article>Teaser.</article>", f"{LONG} End."),
     (f"<p>{LONG}</p><article><h1>T</h1><p>{LONG}</p><p>{LONG}</p><p>End</p></article><p>Imprint.</p>", f"T {LONG} {LONG} End"),
     ("<div class=ad>never closed <p>kept", "never closed kept"),
+    (f"<nav>Menu</nav><form id=page><h1>T</h1><p>{LONG}</p></form><footer>f</footer>", f"T {LONG}"),
+    *((f"<div class=menu>M</div><div class='{name}'><h1>T</h1><p>{LONG}</p></div>", f"T {LONG}")
+      for name in ("post comments-open", "social-science", "notice-board", "alert-news")),
+    (f"<div class=post><h1>Soup</h1><p>By Ann</p><p>Share</p><p>Print</p><p>{LONG}</p><ul><li>Flour<li>Milk<li>Eggs<li>Salt</ul></div><div>Imprint</div>",
+     f"Soup By Ann Share Print {LONG} Flour Milk Eggs Salt"),
+    (f"<div class=menu>Home<p>About<div><h1>T</h1><p>{LONG}</p></div><div class=sidebar>One</div><div class=sidebar>Two</div>", f"T {LONG}"),
+    (f"<div><div class=menu>Home<p>About<div><h1>T</h1><p>{LONG}</p></div><div class=sidebar>One</div></div>", f"T {LONG}"),
+    (f"<div><p>{LONG}</p></div><div class=comments><div class=comment><p>{LONG}</p><p>{LONG}</p></div></div>", LONG),
+    ("<div>" * 3000 + "</p>" * 3000 + f"<p>{LONG * 500}</p>", LONG * 500),
     ("1 < 2", "1 < 2"), ("<p></p>", ""), ("", ""), (None, ""), ("<!-- open", ""),
 ])
 def test_main_text(html, expected):
     assert html_text.main_text(html) == expected
+
+
+def test_text_column_of_pages_with_clashing_names(spark):
+    pages = spark.createDataFrame([(1, f"<p>{LONG}</p>", "own"), (2, None, "own")], "page_id int, html string, text string")
+    assert [tuple(row) for row in pages.withColumn("text", html_text.extract_text("html")).orderBy("page_id").select("page_id", "text").collect()] == [(1, LONG), (2, "")]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -61,8 +62,12 @@ def find_secrets(text: str | None, ranks_file: str, chars_per_token: float = CHA
     found = [(m.start(), m.end(), "assign") for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
+    known, place = sorted(found), 0
+    covered = list(accumulate((end for _, end, _ in known), max))  # how far the spans up to each one reach
     for m in CANDIDATE.finditer(text):
-        if (not any(start < m.end() and m.start() < end for start, end, _ in found)
+        while place < len(known) and covered[place] <= m.start():
+            place += 1
+        if (not (place < len(known) and known[place][0] < m.end())
                 and not IDENTIFIER.match(m[0]) and not DIGEST_LABEL.search(text, max(0, m.start() - 24), m.start())
                 and len(m[0]) < chars_per_token * len(_encoding(ranks_file).encode_ordinary(m[0]))):
             found.append((m.start(), m.end(), "random"))

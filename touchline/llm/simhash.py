@@ -175,28 +175,21 @@ def _signed(word: int) -> int:
     return word - (1 << 64) if word >> 63 else word
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` of every document.
+def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = MAX_DISTANCE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (bigint) and ``component_id`` of every document, and its columns in ``keep``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked; ``component_id`` is
     the smallest ``doc_id`` reachable over links, the document's own included. ``documents`` needs
-    ``doc_id`` (integer) and ``text``; other columns are ignored. Repeated rows give repeated rows, and a
-    document without an id takes part in no component (``component_id`` is null).
+    ``doc_id`` (integer) and ``text``; other columns are ignored. Only fingerprints link: rows that repeat an id with another
+    text have their own components. A document without an id takes part in none (``component_id`` is null).
     """
-    marked = documents.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint("text", shingle).alias("fingerprint")).checkpoint()
-    nodes = marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    # one id can stand for several fingerprints if ids repeat; a link joins those
-    components = connected_components(links(nodes, distance).union(_repeated(marked, nodes)))
-    labelled = nodes.join(components, nodes.node == components.id, "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    marked = documents.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprint("text", shingle).alias("fingerprint"), *keep).checkpoint()
+    nodes = marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")).checkpoint()
+    # ids may repeat, so the fingerprints themselves are the nodes
+    components = connected_components(links(nodes.select("fingerprint", F.col("fingerprint").alias("node")), distance))
+    placed = nodes.join(components, nodes.fingerprint == components.id, "left").select(
+        "fingerprint", "lowest", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    labelled = placed.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(labelled, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
-
-
-def _repeated(marked: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links between the nodes of ids that occur with more than one fingerprint."""
-    several = marked.where("doc_id is not null").groupBy("doc_id").agg(
-        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high").select("doc_id")
-    own = marked.join(several, "doc_id", "left_semi").distinct().join(nodes, "fingerprint").select("doc_id", "node")
-    lowest = own.groupBy("doc_id").agg(F.min("node").alias("a"))
-    return own.join(lowest, "doc_id").where("a < node").select("a", F.col("node").alias("b"))
+        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), *keep)
