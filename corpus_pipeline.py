@@ -27,15 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
+    """One document of each group of near duplicates: the one with the smallest id, of several with that id the one whose text has the smallest hash.
 
-    Repeated rows of an id are near duplicates too. Documents without an id can't be grouped and stay.
+    Documents are told apart by id and text, so different texts under one id are different documents. Those without an id
+    can't be grouped and stay.
     """
     bound_batches(spark)
-    grouped = simhash.near_duplicates(docs, shingle=3, distance=2)
-    others = grouped.where("doc_id != component_id").select("doc_id").distinct()
-    identified = docs.where("doc_id is not null").join(others, "doc_id", "left_anti")
-    return identified.dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id is null"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    grouped = simhash.near_duplicates(hashed, shingle=3, distance=2, keep=("_text_hash",)).where("doc_id is not null")
+    first = grouped.groupBy("component_id").agg(F.min(F.struct("doc_id", "_text_hash")).alias("first")).select("first.*")
+    kept = hashed.join(first, ["doc_id", "_text_hash"], "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
