@@ -29,8 +29,8 @@ DESCENTS = 4
 CELL = 2048
 #: Cells at least: with about as many as a node has neighbours, a vector is sent equally often at any size.
 CELLS = 32
-#: Nearest nodes that a query keeps while it walks, and steps at most.
-KEPT, STEPS = 128, 6
+#: Nearest nodes that a query keeps while it walks.
+KEPT = 128
 
 
 def _usable(vector: Column) -> Column:
@@ -152,8 +152,11 @@ def neighbour_graph(prepared: DataFrame, count: int, degree: int = DEGREE, desce
     return edges
 
 
-def _walk(starts: DataFrame, edges: DataFrame, prepared: DataFrame, cells: int, kept: int, steps: int) -> DataFrame:
-    """``(query, near, likeness)``: the nearest nodes that each query node meets on its walk."""
+def _walk(starts: DataFrame, edges: DataFrame, prepared: DataFrame, cells: int, kept: int) -> DataFrame:
+    """``(query, near, likeness)``: the nearest nodes that each query node meets on its walk.
+
+    A walk goes on from the nodes it keeps and ends when none of their neighbours is nearer than those.
+    """
     back = edges.select(F.col("near").alias("node"), F.col("node").alias("near"), "likeness")
     ways = edges.select("node", "near").union(_nearest(back, "node", DEGREE).select("node", "near")).distinct().checkpoint()
     seen = starts.select(F.col("node").alias("query"), F.col("node").alias("near"), F.lit(1.0).cast("double").alias("likeness"), F.lit(False).alias("done")).checkpoint()
@@ -166,10 +169,7 @@ def _walk(starts: DataFrame, edges: DataFrame, prepared: DataFrame, cells: int,
         likeness = np.concatenate([np.einsum("ij,ij->i", _exact(rows[a[i:i + 65536]]), _exact(rows[b[i:i + 65536]])) for i in range(0, len(a), 65536)])
         return pairs[["query", "near"]].assign(likeness=likeness)
 
-    for _ in range(steps):
-        ahead = seen.where("not done").select("query", F.col("near").alias("node"))
-        if ahead.isEmpty():
-            break
+    while not (ahead := seen.where("not done").select("query", F.col("near").alias("node"))).isEmpty():
         met = ahead.join(ways, "node").select("query", "near").distinct().join(seen.select("query", "near"), ["query", "near"], "left_anti")
         met = met.select(_cell("query", cells), "query", "near")
         needed = met.select("cell", F.col("near").alias("node")).union(met.select("cell", "query")).distinct()
@@ -219,7 +219,7 @@ def _nearest_rows(rows: DataFrame, queries: Column, k: int) -> DataFrame:
     edges = neighbour_graph(prepared, count)
     asked = asked.distinct().join(nodes.select("node", "embedding"), "embedding").select(F.col("vec_id").alias("query_id"), "node").checkpoint()
     starts = asked.select("node").distinct()
-    met = _walk(starts, edges, prepared, max(CELLS, count // CELL), KEPT, STEPS)
+    met = _walk(starts, edges, prepared, max(CELLS, count // CELL), KEPT)
     # single precision may swap the closest neighbours, so some more are measured exactly
     best = Window.partitionBy("query").orderBy(F.desc("likeness"), "near")
     near = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 4 * (k + 1)).drop("rank")
