@@ -35,11 +35,12 @@ def stitch_journeys(clicks: DataFrame, conversions: DataFrame) -> DataFrame:
     )
     log = clicked.unionByName(won, allowMissingColumns=True)
     days = log.groupBy("user_id", "day").agg(F.min("won").alias("first_won"))
-    after = Window.partitionBy("user_id").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    days = days.select("user_id", "day", F.first("first_won", ignorenulls=True).over(after).alias("won_later"))
-    same_day = Window.partitionBy("user_id", "day").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # backwards in time, so that a window only grows from row to row
+    after = Window.partitionBy("user_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("user_id", "day", F.last("first_won", ignorenulls=True).over(after).alias("won_later"))
+    same_day = Window.partitionBy("user_id", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     assigned = (
-        log.withColumn("won", F.first("won", ignorenulls=True).over(same_day)).where("is_click")
+        log.withColumn("won", F.last("won", ignorenulls=True).over(same_day)).where("is_click")
         .join(days, ["user_id", "day"]).withColumn("won", F.coalesce("won", "won_later")).where("won IS NOT NULL")
         .select("user_id", "day", "at", "campaign_id", "click_cost", "won")
     )
