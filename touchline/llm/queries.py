@@ -71,13 +71,11 @@ def judge_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fingerprint_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's sketch, and how like it is to an edited copy and to the next document."""
-    compared = sketches.replace_ends(_table(spark, source_dir, "documents").select("doc_id", "text"))
-    compared = compared.withColumn("edited_sketch", sketches.sketch(F.col("edited")))
+    compared = sketches.compare_with_edited(_table(spark, source_dir, "documents").select("doc_id", "text"))
     return compared.select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         sketches.as_text(F.col("sketch")).alias("fingerprint"), sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        sketches.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        sketches.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        "near_edited", "near_next")
 
 
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
