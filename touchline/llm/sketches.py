@@ -108,17 +108,20 @@ def compare_with_edited(documents: DataFrame) -> DataFrame:
     and ``near_next``, the likeness to the edited copy and to the next document. Likeness is estimated from the sketches
     and counted exactly for texts that are too short for that.
     """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.groupBy(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key")).agg(
-        F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    cut = F.floor(F.length("text") / 3).cast("int")
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key")
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(key, "text")
+    texts = rows.groupBy("key").agg(F.first("text").alias("text"))  # alike in both joins, so texts are sent once
     own = texts.withColumn("sketch", sketch(F.col("text")))
+    cut = F.floor(F.length("text") / 3).cast("int")
 
-    short = F.when(is_complete(F.col("sketch")), F.col("sketch")).alias("short")
-    pairs = _with_next(own.select("key", cut.alias("needs"), short)).checkpoint()
-    asked = pairs.select(F.col("next").alias("key"), F.col("key").alias("by"), "needs", "short")
+    # sketched before they are grouped, so that no text is sent to put the keys in order
+    asking = rows.select("key", cut.alias("needs"), sketch(F.col("text")).alias("sketch")).select(
+        "key", F.struct("needs", F.when(is_complete(F.col("sketch")), F.col("sketch")).alias("short")).alias("asks"))
+    pairs = _with_next(asking.groupBy("key").agg(
+        F.first("asks").alias("asks"), F.count(F.lit(1)).alias("copies"))).select("key", "next", "copies", "asks.*").checkpoint()
+    asked = pairs.select(F.col("next").alias("key"), F.col("key").alias("by"), "copies", "needs", "short")
     given = own.join(asked, "key").select(
-        F.col("by").alias("key"), F.expr("left(text, needs)").alias("start"), F.col("sketch").alias("next_sketch"),
+        F.col("by").alias("key"), "copies", F.expr("left(text, needs)").alias("start"), F.col("sketch").alias("next_sketch"),
         F.when(F.isnotnull("short"), share_held(F.col("short"), F.col("text"))).alias("held_by_next"))
 
     def replaced(start: Column) -> Column:
