@@ -67,20 +67,20 @@ def test_copies_share_a_component(spark):
 
 def test_edited_copies_and_their_likeness(spark):
     texts = [words(6, 300), words(7, 200), "", words(8, 3), words(9, 500), None]
-    rows = {row.doc_id: row for row in sketches.replace_ends(documents(spark, texts)).withColumns({
-        "near": sketches.likeness(F.col("sketch"), sketches.sketch(F.col("edited"))),
-        "next": sketches.likeness(F.col("sketch"), F.col("next_sketch"))}).collect()}
+    rows = {row.doc_id: row for row in sketches.compare_with_edited(documents(spark, texts)).collect()}
     for i, text in enumerate(texts):
         own, other = text or "", texts[i - 1] or ""
         third = len(own) // 3
         assert rows[i].edited == own[:len(own) - third] + other[:third]
-    assert rows[4].near > 0.4 and rows[4].next == 0 and rows[2].sketch == []
-    assert sketches.replace_ends(documents(spark, [])).count() == 0
+    assert rows[4].near_edited > 0.4 and rows[4].near_next == 0 and rows[2].sketch == []
+    assert sketches.compare_with_edited(documents(spark, [])).count() == 0
 
 
 def test_next_lower_id_across_runs(spark):
     ids = [5, -3, 10**12, 7, 7, 300_000, None]
-    found = dict(map(tuple, sketches.next_lower(spark.createDataFrame([(i,) for i in ids], "doc_id long")).collect()))
+    rows = spark.createDataFrame([(i,) for i in ids], "doc_id long").where("doc_id is not null").distinct()
+    keys = rows.select(F.struct("doc_id", F.lit(0).cast("long").alias("hash")).alias("key"))
+    found = {row.key.doc_id: row.next.doc_id for row in sketches._with_next(keys).collect()}
     assert found == {10**12: 300_000, 300_000: 7, 7: 5, 5: -3, -3: 10**12}
 
 
@@ -121,6 +121,13 @@ def test_nearest_neighbours_against_all_pairs(spark):
     assert neighbours.nearest_neighbours(table.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_neighbour_joins_do_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(30)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") < 3, k=2)
+    assert found.count() == 6 and len(found.collect()) == 6
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_among_near_copies(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(4000, 64))

@@ -6,7 +6,8 @@ a neighbour. Queries then walk the graph greedily: they keep the nearest vectors
 the neighbours of those, until nothing nearer turns up.
 
 Each round is a few Spark joins. Vectors meet in cells of a few thousand, to which each needed vector is
-sent once, and there numpy compares them. Copies of one vector are a single node of the graph.
+sent once, and there numpy compares them. Copies of one vector are a single node of the graph. Joins merge sorted rows and
+never broadcast: there are several a round, and broadcast tables would pass through the driver and pile up there.
 """
 
 from __future__ import annotations
@@ -109,6 +110,11 @@ def _cell(node: str, cells: int) -> Column:
     return F.pmod(F.xxhash64(node), F.lit(cells)).cast("int").alias("cell")
 
 
+def _merged(rows: DataFrame) -> DataFrame:
+    """A side of a join that is sorted and merged, not broadcast, whatever its size."""
+    return rows.hint("merge")
+
+
 def _descent(edges: DataFrame, prepared: DataFrame, cells: int, degree: int) -> DataFrame:
     """One round: all neighbours of a node, to and from it, are compared with one another."""
     back = edges.select(F.col("near").alias("node"), F.col("node").alias("near"), "likeness")
@@ -116,8 +122,8 @@ def _descent(edges: DataFrame, prepared: DataFrame, cells: int, degree: int) ->
     around = around.select(_cell("node", cells), "node", "near").distinct()
     farthest = edges.groupBy("node").agg(F.min("likeness").alias("farthest"), F.count("*").alias("known"))
     farthest = farthest.select("node", F.when(F.col("known") < degree, F.lit(-2.0)).otherwise(F.col("farthest")).cast("double").alias("farthest"))
-    sent = (around.select("cell", F.col("near").alias("node")).distinct().join(prepared.select("node", "vector"), "node")
-            .join(farthest, "node", "left").select(F.col("cell").alias("at"), "node", "vector", F.coalesce("farthest", F.lit(-2.0)).cast("double").alias("farthest")))
+    sent = (around.select("cell", F.col("near").alias("node")).distinct().join(_merged(prepared.select("node", "vector")), "node")
+            .join(_merged(farthest), "node", "left").select(F.col("cell").alias("at"), "node", "vector", F.coalesce("farthest", F.lit(-2.0)).cast("double").alias("farthest")))
 
     def compare(around: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
         sent = sent.sort_values("node")
@@ -170,10 +176,10 @@ def _walk(starts: DataFrame, edges: DataFrame, prepared: DataFrame, cells: int,
         return pairs[["query", "near"]].assign(likeness=likeness)
 
     while not (ahead := seen.where("not done").select("query", F.col("near").alias("node"))).isEmpty():
-        met = ahead.join(ways, "node").select("query", "near").distinct().join(seen.select("query", "near"), ["query", "near"], "left_anti")
+        met = ahead.join(_merged(ways), "node").select("query", "near").distinct().join(_merged(seen.select("query", "near")), ["query", "near"], "left_anti")
         met = met.select(_cell("query", cells), "query", "near")
         needed = met.select("cell", F.col("near").alias("node")).union(met.select("cell", "query")).distinct()
-        sent = needed.join(prepared.select("node", "vector"), "node").select(F.col("cell").alias("at"), "node", "vector")
+        sent = needed.join(_merged(prepared.select("node", "vector")), "node").select(F.col("cell").alias("at"), "node", "vector")
         new = met.groupBy("cell").cogroup(sent.groupBy("at")).applyInPandas(compare, "query long, near long, likeness double")
         pool = seen.withColumn("done", F.lit(True)).union(new.withColumn("done", F.lit(False)))
         order = Window.partitionBy("query").orderBy(F.desc("likeness"), "near")
@@ -217,7 +223,7 @@ def _nearest_rows(rows: DataFrame, queries: Column, k: int) -> DataFrame:
     count = nodes.count()
     prepared = _prepared(nodes, ORDERS).checkpoint()
     edges = neighbour_graph(prepared, count)
-    asked = asked.distinct().join(nodes.select("node", "embedding"), "embedding").select(F.col("vec_id").alias("query_id"), "node").checkpoint()
+    asked = asked.distinct().join(_merged(nodes.select("node", "embedding")), "embedding").select(F.col("vec_id").alias("query_id"), "node").checkpoint()
     starts = asked.select("node").distinct()
     met = _walk(starts, edges, prepared, max(CELLS, count // CELL), KEPT)
     # single precision may swap the closest neighbours, so some more are measured exactly
@@ -225,11 +231,11 @@ def _nearest_rows(rows: DataFrame, queries: Column, k: int) -> DataFrame:
     near = met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= 4 * (k + 1)).drop("rank")
     own = nodes.select(F.col("node").alias("query"), F.col("embedding").alias("own"))
     other = nodes.select(F.col("node").alias("near"), F.col("embedding").alias("other"), "copies")
-    scored = near.join(own, "query").join(other, "near").select("query", "copies", cosine(F.col("own"), F.col("other")).alias("score"))
+    scored = near.join(_merged(own), "query").join(_merged(other), "near").select("query", "copies", cosine(F.col("own"), F.col("other")).alias("score"))
     single = scored.select("query", F.explode("copies").alias("vec_id"), "score")
     first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     single = single.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k + 1).drop("rank")
     final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (asked.join(single, asked.node == single.query).where("vec_id != query_id")
+    return (asked.join(_merged(single), asked.node == single.query).where("vec_id != query_id")
             .withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
