@@ -20,6 +20,7 @@ import re
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -60,9 +61,12 @@ def _pack_equal(blocks: np.ndarray) -> list[bytes]:
     for width in np.unique(widths):
         rows = np.flatnonzero(widths == width)
         if width:
-            own = np.ascontiguousarray(over[rows], "<u4").view(np.uint8)
-            bits = np.unpackbits(own, axis=1, bitorder="little").reshape(len(rows), -1, 32)[:, :, :width]
-            data = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
+            used = (int(width) + 7) // 8  # bytes of each difference that hold packed bits
+            own = np.ascontiguousarray(over[rows], "<u4").view(np.uint8).reshape(len(rows), -1, 4)[:, :, :used].reshape(len(rows), -1)
+            if width % 8:
+                bits = np.unpackbits(own, axis=1, bitorder="little").reshape(len(rows), -1, 8 * used)[:, :, :width]
+                own = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")
+            data = own
         else:
             data = np.empty((len(rows), 0), np.uint8)
         packed.update(zip(rows.tolist(), map(bytes, data), strict=True))
@@ -74,16 +78,23 @@ def _pack_equal(blocks: np.ndarray) -> list[bytes]:
     return out
 
 
+@lru_cache(maxsize=33)
+def _places(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each difference of a full block packed at ``width``: its first byte and the bits before it in that byte."""
+    bits = np.arange(BLOCK, dtype=np.int64) * width
+    return bits // 8, (bits % 8).astype(np.uint64)
+
+
 def unpack_block(data: bytes, start: int, length: int) -> np.ndarray:
     """The ``length`` ids of the block that starts at byte ``start``."""
     lowest, width, exceptions = HEAD.unpack_from(data, start)
     start += HEAD.size
     size = (length * width + 7) // 8
     if width:
-        packed = np.unpackbits(np.frombuffer(data, np.uint8, size, start), count=length * width, bitorder="little")
-        bits = np.zeros((length, 32), np.uint8)
-        bits[:, :width] = packed.reshape(length, width)
-        over = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel().astype(np.uint32)
+        first, before = _places(width)
+        # eight bytes from every byte on hold any difference that begins in it
+        eight = np.ndarray(size, "<u8", data[start:start + size] + bytes(8), strides=(1,))
+        over = (eight[first[:length]] >> before[:length] & np.uint64((1 << width) - 1)).astype(np.uint32)
     else:
         over = np.zeros(length, np.uint32)
     if exceptions:
