@@ -120,3 +120,12 @@ def test_landed_codes_keep_their_zeros(spark, scratch):
         fh.write('mql_id,origin,size\n007,"",0\n12,email,10\n')
     rows = delimited.export_reader(spark, folder)("mql_leads").collect()
     assert [tuple(r) for r in rows] == [("007", None, 0), ("12", "email", 10)]
+
+
+def test_types_of_odd_cells(spark):
+    cells = {"whole": ["-5", "+7", None], "wide": ["9223372036854775807", "1", "000000000000000000001"], "beyond": ["9223372036854775808", "1", "2"],
+             "padded": ["007", "1", "2"], "zero": ["0", "-0", "10"], "decimal": ["1", "0.5", "1e3"], "code": ["10D", "1", "2"], "spaced": [" 1", "1", "2"]}
+    table = spark.createDataFrame(list(zip(*cells.values(), strict=True)), ", ".join(f"{name} string" for name in cells))
+    common = {"whole": "bigint", "beyond": "string", "zero": "bigint", "decimal": "double", "code": "string", "spaced": "string"}
+    assert dict(delimited.infer_types(table).dtypes) == {**common, "wide": "bigint", "padded": "bigint"}
+    assert dict(delimited.infer_types(table, keep_zeros=True).dtypes) == {**common, "wide": "string", "padded": "string"}

@@ -23,6 +23,12 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+(?=[eE]))([eE][+-]?[0-9]+)?$"
 # Digits padded with zeros, as in codes and ids.
 PADDED_TEXT = r"^[+-]?0[0-9]"
+# A whole number without such zeros.
+UNPADDED_TEXT = r"^[+-]?(0|[1-9][0-9]*)$"
+# So many digits always fit in a bigint.
+BIGINT_DIGITS = 18
+# Kinds of cells; a column is of its cells' highest kind.
+WHOLE, NUMBER, TEXT = 0, 1, 2
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -50,13 +56,15 @@ def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = ",",
                        for c in df.columns])
 
 
-def _is_integer(c: Column) -> Column:
-    return c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
+def _kind(c: Column, keep_zeros: bool) -> Column:
+    """What a cell can be read as without losing characters: ``WHOLE``, ``NUMBER`` or ``TEXT``.
 
-
-def _is_number(c: Column) -> Column:
-    """Plain numbers only: codes such as ``10D`` and whole numbers beyond bigint would lose characters."""
-    return c.rlike(DECIMAL_TEXT) | _is_integer(c)
+    Codes such as ``10D`` and whole numbers beyond bigint are text. Most cells are settled by one pattern.
+    """
+    fits = (F.length(c) <= BIGINT_DIGITS) | c.try_cast("bigint").isNotNull()
+    decimal = c.rlike(DECIMAL_TEXT) & ~c.rlike(PADDED_TEXT) if keep_zeros else c.rlike(DECIMAL_TEXT)
+    return (F.when(c.isNull() | c.rlike(UNPADDED_TEXT if keep_zeros else INTEGER_TEXT) & fits, WHOLE)
+            .when(decimal, NUMBER).otherwise(TEXT))
 
 
 def infer_types(df: DataFrame, keep_zeros: bool = False) -> DataFrame:
@@ -64,22 +72,9 @@ def infer_types(df: DataFrame, keep_zeros: bool = False) -> DataFrame:
     one is a number, else leave it text. Decided from all rows in one aggregate pass.
 
     With ``keep_zeros`` a column with zero-padded digits stays text, as a number would lose them."""
-    flags = []
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        plain = ~col.rlike(PADDED_TEXT) if keep_zeros else F.lit(True)
-        flags.append(F.bool_and(col.isNull() | _is_integer(col) & plain).alias(f"i{i}"))
-        flags.append(F.bool_and(col.isNull() | _is_number(col) & plain).alias(f"d{i}"))
-    row = df.agg(*flags).first()
-    out = []
-    for i, c in enumerate(df.columns):
-        if row[f"i{i}"]:
-            out.append(F.col(c).cast("bigint").alias(c))
-        elif row[f"d{i}"]:
-            out.append(F.col(c).cast("double").alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    kinds = df.agg(*[F.max(_kind(F.col(c), keep_zeros)).alias(c) for c in df.columns]).first()
+    types = {WHOLE: "bigint", NUMBER: "double", TEXT: "string"}
+    return df.select(*[F.col(c).cast(types.get(kind, "string")).alias(c) for c, kind in zip(df.columns, kinds, strict=True)])
 
 
 def read_clickstream(spark: SparkSession, folder: str, multi_line: bool = False, keep_zeros: bool = False) -> DataFrame:
