@@ -159,3 +159,9 @@ def test_daily_summaries_are_stored(spark, scratch, data_dir):
     days = jobs.daily_campaign_spend(spark, f"{data_dir}/sf0.001")
     single = periods.where("from_day = to_day").select("campaign_id", F.col("from_day").alias("day_index"), "clicks")
     assert single.exceptAll(days.select("campaign_id", "day_index", "clicks")).isEmpty() and single.count() == days.count()
+
+
+def test_visits_are_refreshed_with_one_shuffle(spark):
+    schema = "user_id string, half_hour bigint, campaign_id string, first bigint, last bigint, clicks bigint, converting_clicks bigint, spend decimal(38,12)"
+    finished = visits.finish_visits(visits.merge_visits(spark.createDataFrame([("u", 0, "a", 5, 9, 2, 0, None)], schema)))
+    assert finished._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
