@@ -6,7 +6,8 @@ import os
 
 from touchline import jobs, schemas
 from touchline.__main__ import main
-from touchline.plans.build import TABLES
+from touchline.operators import attribution
+from touchline.plans.build import MODELS, STEPS, TABLES, build_warehouse
 from touchline.sources import delimited, loader
 from touchline.sources.store import TableStore
 
@@ -70,3 +71,16 @@ def test_from_exports_to_checked_marts(spark, scratch, data_dir):
     assert status == int(not store.read("quality_report").where("NOT passed").isEmpty())
     for name in ("campaign_cpa", "attribution_linear", "channel_funnel"):
         assert sorted(map(str, store.read(name).collect())) == sorted(map(str, getattr(jobs, name)(spark, source).collect())), name
+
+
+def test_comparison_stacks_the_written_marts(spark, scratch, data_dir, monkeypatch):
+    source, store = f"{data_dir}/sf0.001", TableStore(spark, scratch)
+    build_warehouse(spark, source, store, build_id="b", tables=["fact_touchpoints", *MODELS])
+    expected = sorted(map(str, attribution.attribution_comparison(store.read("fact_touchpoints")).collect()))
+    monkeypatch.setattr(attribution, "click_summary", None)  # the clicks are not summed up again
+    build_warehouse(spark, source, store, build_id="b", tables=["attribution_comparison"])
+    assert sorted(map(str, store.read("attribution_comparison").collect())) == expected
+
+
+def test_steps_hold_every_table_once():
+    assert sorted(name for step in STEPS for name in step) == sorted(name for name, _ in TABLES)
