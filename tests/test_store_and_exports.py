@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -129,3 +130,12 @@ def test_types_of_odd_cells(spark):
     common = {"whole": "bigint", "beyond": "string", "zero": "bigint", "decimal": "double", "code": "string", "spaced": "string"}
     assert dict(delimited.infer_types(table).dtypes) == {**common, "wide": "bigint", "padded": "bigint"}
     assert dict(delimited.infer_types(table, keep_zeros=True).dtypes) == {**common, "wide": "string", "padded": "string"}
+
+
+def test_reading_a_wide_export_is_compiled(spark, scratch, capsys):
+    # Made-up export of the clickstream's width; the JVM only interprets methods of more than 8,000 bytes.
+    spark.range(3).selectExpr(*[f"id AS c{i}" for i in range(20)], "id / 2 AS cost", "id / 4 AS cpo").write.csv(
+        f"{scratch}/wide", header=True, sep="\t")
+    delimited.infer_types(delimited.read_delimited(spark, f"{scratch}/wide", "\t"), keep_zeros=True).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

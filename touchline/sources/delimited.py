@@ -52,8 +52,10 @@ def read_delimited(spark: SparkSession, paths: str | list[str], sep: str = ",",
         .csv(paths)
     )
     df = normalize_headers(df)
-    return df.select(*[F.when(F.col(c).isin("", *MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
-                       for c in df.columns])
+    # Spark reads empty fields, quoted or not, as NULL. Text that sorts before all tokens, as numbers do, needs no lookup.
+    # One lookup in an array keeps the code generated for a wide table small; the JVM doesn't compile methods beyond 8,000 bytes.
+    missing, first = F.array(*map(F.lit, MISSING_TOKENS)), min(MISSING_TOKENS)
+    return df.select(*[F.when((F.col(c) < first) | ~F.array_contains(missing, F.col(c)), F.col(c)).alias(c) for c in df.columns])
 
 
 def _kind(c: Column, keep_zeros: bool) -> Column:
