@@ -40,6 +40,16 @@ def test_wordwise_ids_equal_the_whole_texts():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_frequent_words_are_encoded_once():
+    encoder = WordwiseEncoder(vocabulary("byte_bpe_50k.json"), cached_words=400)
+    frequent = [words(1, 50), "two\n\nparagraphs"]
+    expected = [encoder.encode(frequent) for _ in range(3)][-1]
+    for seed in range(2, 20):
+        encoder.encode([words(seed, 100)])
+    encoder.tokenizer = None  # words that are kept need none
+    assert encoder.encode(frequent) == expected
+
+
 def test_pieces_cover_each_document_without_padding(spark):
     tokenizer = vocabulary("byte_bpe_50k.json")
     texts = [*ODD, words(1, 3000)]

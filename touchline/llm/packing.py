@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from touchline.llm.batches import TEXTS_AT_ONCE
-from touchline.llm.tokens import encoder
+from touchline.llm.tokens import TEXTS_AT_ONCE, encoder
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -44,9 +43,8 @@ def pack(documents: DataFrame, tokenizer_file: str, longest: int = 1024, end_id:
         words = encoder(tokenizer_file)
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(first, TEXTS_AT_ONCE).to_pydict()
-                rows = []
-                for doc_id, ids in zip(part["doc_id"], words.encode([text or "" for text in part["text"]]), strict=True):
+                part, rows = batch.slice(first, TEXTS_AT_ONCE), []
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), words.encode(part["text"]), strict=True):
                     ids += end
                     start, tokens = 0, len(ids) // 4
                     for length in piece_lengths(tokens, longest):
@@ -54,7 +52,6 @@ def pack(documents: DataFrame, tokenizer_file: str, longest: int = 1024, end_id:
                         start += length
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-        words.forget()
         pa.default_memory_pool().release_unused()
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()

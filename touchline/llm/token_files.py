@@ -24,11 +24,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tokens import encoder
+from touchline.llm.tokens import TEXTS_AT_ONCE, encoder
 
 MARK = b"TLPFOR01"
 BLOCK = 1024
@@ -39,8 +40,7 @@ FOOTER = struct.Struct("<QQQ8s")
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("start", "<u8"), ("ids", "<u8")])
 #: Stands for a null doc_id.
 NO_ID = -(1 << 63)
-#: Texts encoded, and blocks decoded, at once.
-TEXTS_AT_ONCE = 256
+#: Blocks encoded or decoded at once.
 BLOCKS_AT_ONCE = 512
 
 
@@ -193,29 +193,28 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, folder: str, en
     folder = folder.rstrip("/")
     end = end_id.to_bytes(4, "little")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, writer, path = encoder(tokenizer_file), TaskContext.get().partitionId(), None, ""
         for batch in batches:
-            for first in range(0, len(batch), TEXTS_AT_ONCE):
-                rows = batch.iloc[first:first + TEXTS_AT_ONCE]
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(first, TEXTS_AT_ONCE)
                 if writer is None:
                     path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
                     writer = TokenFileWriter(_open(path, "w"))
-                ids = words.encode([text or "" for text in rows["text"]])
-                for doc_id, missing, own in zip(rows["doc_id"], rows["missing"], ids, strict=True):
-                    writer.add(None if missing else int(doc_id), own + end)
-        words.forget()
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), words.encode(rows["text"]), strict=True):
+                    writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
-            yield pd.DataFrame({"part": [part], "file": [path], "n_ids": [writer.total]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([path]), pa.array([writer.total], pa.int64())], ["part", "file", "n_ids"])
+        pa.default_memory_pool().release_unused()
 
     ordered = (
         documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.isnull("doc_id").alias("missing"), "text")
     )
     written = f"{folder}/written"
-    ordered.mapInPandas(write, "part int, file string, n_ids long").write.parquet(written)
+    ordered.mapInArrow(write, "part int, file string, n_ids long").write.parquet(written)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = f"{folder}/files"
     spark.read.parquet(written).select(
