@@ -128,6 +128,21 @@ def test_neighbour_joins_do_not_broadcast(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_search_takes_few_stages(spark):
+    rows = np.random.default_rng(3).normal(size=(1500, 16))
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    context = spark.sparkContext
+    context.setJobGroup("search", "one search")
+    try:
+        assert neighbours.nearest_neighbours(table, F.col("vec_id") % 50 == 0, k=5).count() == 150
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup("search")
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    # plans and stages stay in the driver's memory for a while
+    assert len(stages) < 300, len(stages)
+
+
 def test_nearest_among_near_copies(spark):
     pick = np.random.default_rng(2)
     rows = pick.normal(size=(4000, 64))
